@@ -23,11 +23,19 @@ def tumbling_start(t: Column | str, size: int) -> Column:
     return floor_to(t, size)
 
 
-def pane_windows(pane_start: Column, size: int, slide: int) -> Column:
-    """All window starts ``s`` (multiples of ``slide``) with ``s <= pane_start < s + size``."""
-    first = floor_to(pane_start - F.lit(size), slide) + F.lit(slide)
-    last = floor_to(pane_start, slide)
-    return F.sequence(first, last, F.lit(slide).cast("long"))
+def _fan_out_partitions(df: DataFrame) -> int:
+    """Partition count for a stage that fans rows out.
+
+    An explicit count stops adaptive execution from coalescing the pane
+    rows into a few partitions by their (small) size, which would leave the
+    fanned-out work, ``size / slide`` times larger, to a few tasks.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def default_block(size: int, slide: int) -> int:
+    """Block width for :func:`sliding_counts`: about 24 windows long, a multiple of ``slide``."""
+    return slide * math.ceil(24 * size / slide)
 
 
 def sliding_counts(
@@ -37,6 +45,7 @@ def sliding_counts(
     size: int,
     slide: int,
     count_name: str = "count",
+    block: int | None = None,
 ) -> DataFrame:
     """Rows per key in every sliding window ``[s, s + size)``, ``s`` a multiple of ``slide``.
 
@@ -44,18 +53,38 @@ def sliding_counts(
     each window and key holding at least one row.  ``time_col`` is an epoch
     number (seconds or milliseconds, in the same unit as ``size`` and ``slide``).
     Rows with a null time are ignored.
+
+    Plan: rows are counted per key and pane (partial aggregation folds hot
+    keys map-side).  Windows are grouped in blocks of ``block`` time units; a
+    pane is sent to the one or two blocks whose windows it feeds, and pane
+    counts are hash-partitioned by ``(keys, block)``.  Every window is then
+    summed inside one task, so the fanned-out rows (``size / slide`` per
+    pane) are aggregated where they are made and never shuffled, while a hot
+    key is still spread over its blocks.
     """
     keys = list(keys)
     pane = math.gcd(size, slide)
+    if block is None:
+        block = default_block(size, slide)
+    if block % slide or block < size:
+        raise ValueError("block must be a multiple of slide and at least size")
     panes = (
         df.where(F.col(time_col).isNotNull())
         .select(*keys, tumbling_start(time_col, pane).alias("_pane"))
         .groupBy(*keys, "_pane")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    windows = panes.select(*keys, "_n", F.explode(pane_windows(F.col("_pane"), size, slide)).alias("window_start"))
+    first = floor_to(F.col("_pane") - F.lit(size), slide) + F.lit(slide)
+    last = floor_to(F.col("_pane"), slide)
+    spans = panes.select(*keys, "_n", first.alias("_first"), last.alias("_last"))
+    blocks = spans.select(
+        "*", F.explode(F.sequence(floor_to("_first", block), floor_to("_last", block), F.lit(block).cast("long"))).alias("_blk")
+    ).repartition(_fan_out_partitions(df), *keys, "_blk")
+    lo = F.greatest(F.col("_first"), F.col("_blk"))
+    hi = F.least(F.col("_last"), F.col("_blk") + F.lit(block - slide))
+    windows = blocks.select(*keys, "_blk", "_n", F.explode(F.sequence(lo, hi, F.lit(slide).cast("long"))).alias("window_start"))
     return (
-        windows.groupBy("window_start", *keys)
+        windows.groupBy(*keys, "_blk", "window_start")
         .agg(F.sum("_n").cast("long").alias(count_name))
         .select(
             "window_start",
