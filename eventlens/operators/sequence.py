@@ -46,14 +46,14 @@ class Chunking:
 def plan_chunks(df: DataFrame, col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
     """Pick a chunk width so that a chunk spans about ``rows_per_chunk`` rows of ``df``.
 
-    One pass over a single column gives its count and approximate 0.1 % and
-    99.9 % quantiles; the width divides that bulk range, so a few outliers
+    One pass over a single column gives its count and approximate 1 % and
+    99 % quantiles; the width divides that bulk range, so a few outliers
     (a reset clock at time 0) do not stretch every chunk.  Pass the raw feed
     rather than an expensive derived frame where both share the column.
     """
     row = df.agg(
         F.count(col).alias("n"),
-        F.percentile_approx(col, [0.001, 0.999], 1000).alias("q"),
+        F.percentile_approx(col, [0.01, 0.99], 1000).alias("q"),
         F.min(col).alias("lo"),
         F.max(col).alias("hi"),
     ).first()
