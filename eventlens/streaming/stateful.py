@@ -245,3 +245,17 @@ def rising_alarm_stream(readings: DataFrame, horizon_s: int = 5, delay: str = "0
         outputMode="Append",
         timeMode="EventTime",
     )
+
+
+def ad_clicks_capped_stream(ad_clicks: DataFrame, threshold: int = 100, delay: str = "1 millisecond") -> DataFrame:
+    """Sliding-hour counts per province and ad of the clicks the daily cap passes.
+
+    The cap processor numbers every click (late ones included) and passes its
+    output, with the event-time watermark, to pane-based window counts,
+    which leave out clicks behind the watermark.
+    """
+    from eventlens.streaming.windows import pane_sliding_counts_stream
+
+    statuses = click_cap_stream(ad_clicks, threshold, delay=delay)
+    passed = statuses.where(F.col("status") == "pass").select("ts", "province", "ad_id")
+    return pane_sliding_counts_stream(passed, ["province", "ad_id"], "1 hour", "5 seconds", "clicks")
