@@ -71,6 +71,17 @@ def fixed_chunks(width: int, max_chunks: int = MAX_BROADCAST_CHUNKS + 1) -> Chun
     return Chunking(width=max(1, int(width)), max_chunks=max_chunks)
 
 
+def _chunk_of(col: str, chunking: Chunking) -> Column:
+    """Chunk start of ``col``, declared non-null.
+
+    A non-null join key keeps the optimizer from adding an inferred
+    ``IS NOT NULL`` filter to one side only; both branches that read the
+    input then stay identical, and Spark reuses one shuffle of the input for
+    the summary and for the detail rows.
+    """
+    return F.coalesce(floor_to(col, chunking.width), F.lit(0).cast("long"))
+
+
 def _cols(cs: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
@@ -88,7 +99,7 @@ def rank_within_key(
     columns must be non-null.
     """
     keys = list(keys)
-    chunked = df.withColumn(_CHUNK, floor_to(order[0], chunking.width))
+    chunked = df.withColumn(_CHUNK, _chunk_of(order[0], chunking))
     counts = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     before = counts.select(
         *keys,
@@ -117,7 +128,7 @@ def _neighbour(
     keys = list(keys)
     vals = F.struct(*[F.col(v) for v in values])
     order_key = F.struct(*[F.col(o) for o in order])
-    chunked = df.withColumn(_CHUNK, floor_to(order[0], chunking.width))
+    chunked = df.withColumn(_CHUNK, _chunk_of(order[0], chunking))
     if forward:
         edge = F.min_by(vals, order_key)
         carry = F.lead("_edge")
@@ -166,7 +177,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, chunking: Chunking,
     (the number of chunks) allows, and finished by a window inside each chunk.
     ``order_col`` must be unique; the first row gets null.
     """
-    chunked = df.withColumn(_CHUNK, floor_to(order_col, chunking.width))
+    chunked = df.withColumn(_CHUNK, _chunk_of(order_col, chunking))
     maxima = chunked.groupBy(_CHUNK).agg(F.max(value_col).alias("_cmax"))
     # One row per chunk: a global window over it is bounded by the chunk count.
     carried = maxima.select(
