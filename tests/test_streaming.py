@@ -109,3 +109,46 @@ def test_sensor_topic_handler_writes_readings_and_rejects_once(spark, tmp_path):
     assert sorted((r.seq, r.sensor_id, r.height) for r in readings.collect()) == [(1, "ta-1", 5), (3, "tb-2", 7)]
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert [(r.seq, r.reason) for r in rejects.collect()] == [(2, "field_count")]
+
+
+def test_click_cap_job_writes_statuses_and_alerts(spark, tmp_path):
+    from eventlens.streaming.jobs import start_click_cap_job
+
+    day = 1772409600
+    rows = [(i, i, 3, "north", "c", day + i) for i in range(1, 103)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, chunk in enumerate([rows[:60], rows[60:]]):
+        _land(spark, chunk, FEED_SCHEMAS["ad_clicks"], str(landing), i)
+
+    def source():
+        return spark.readStream.schema(FEED_SCHEMAS["ad_clicks"]).option("maxFilesPerTrigger", 1).parquet(str(landing))
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for q in start_click_cap_job(source, out, ckpt, available_now=True):
+        q.awaitTermination()
+    statuses = spark.read.parquet(os.path.join(out, "statuses"))
+    assert statuses.count() == 102
+    alerts = spark.read.parquet(os.path.join(out, "alerts")).collect()
+    assert [(r.seq, r.click_no) for r in alerts] == [(100, 100)]
+
+
+def test_rising_alarm_job_writes_three_outputs(spark, tmp_path):
+    from eventlens.streaming.jobs import start_rising_alarm_job
+
+    rows = [(1, T0, "tb-1,10,1"), (2, T0, "tb-1,11"), (3, T0, "tb-1,30,0"), (4, T0, f"zz-end,{FAR},0")]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, chunk in enumerate([rows[:2], rows[2:]]):
+        _land(spark, chunk, FEED_SCHEMAS["sensor_lines"], str(landing), i)
+
+    def source():
+        return spark.readStream.schema(FEED_SCHEMAS["sensor_lines"]).option("maxFilesPerTrigger", 1).parquet(str(landing))
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for q in start_rising_alarm_job(source, out, ckpt, available_now=True):
+        q.awaitTermination()
+    alarms = [(r.sensor_id, r.alarm_ts) for r in spark.read.parquet(os.path.join(out, "alarms")).collect()]
+    assert sorted(alarms) == [("tb-1", 15), ("tb-1", 35)]
+    assert spark.read.parquet(os.path.join(out, "readings")).count() == 3
+    assert [r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["field_count"]
