@@ -364,3 +364,90 @@ def sliding_counts_by_state(
         outputMode="Append",
         timeMode="EventTime",
     )
+
+
+# --- count windows and running counts ------------------------------------------------------
+
+class CountWindowProcessor(StatefulProcessor):
+    """Count windows per key in arrival order: every ``slide``-th row emits the sum of the last ``size``.
+
+    State: the number of rows seen and the values of the last ``size - 1``
+    rows, so a window spanning micro-batches is summed exactly.  With
+    ``slide == size`` these are tumbling windows that never emit a partial tail.
+    """
+
+    def __init__(self, size: int, slide: int, value_col: str):
+        self.size = size
+        self.slide = slide
+        self.value_col = value_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "n long")
+        self.tail = handle.getListState("tail", "seq long, v long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _concat(rows).sort_values("seq", kind="stable")
+        seen = self.seen.get()[0] if self.seen.exists() else 0
+        history = [tuple(t) for t in self.tail.get()] if self.tail.exists() else []
+        values = history + list(zip(batch["seq"].astype("int64"), batch[self.value_col].astype("int64")))
+        offset = seen - len(history)
+        out = []
+        for i in range(len(history), len(values)):
+            number = offset + i + 1
+            if number % self.slide == 0:
+                first = max(0, i - self.size + 1)
+                out.append((key[0], number // self.slide, int(values[i][0]), int(sum(v for _, v in values[first : i + 1]))))
+        keep = values[-(self.size - 1):] if self.size > 1 else []
+        self.seen.update((int(offset + len(values)),))
+        self.tail.clear()
+        if keep:
+            self.tail.put([(int(s), int(v)) for s, v in keep])
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "emit_no", "last_seq", "height_sum"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_windows_stream(readings: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
+    """Count-window sums per sensor over a stream of readings (``seq, sensor_id, height``).
+
+    Returns ``sensor_id, emit_no, last_seq, height_sum``; with ``slide == size``
+    ``emit_no`` numbers the complete tumbling groups.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    rows = readings.select("seq", "sensor_id", "height").dropDuplicates(["seq"])
+    return rows.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=CountWindowProcessor(size, slide, "height"),
+        outputStructType="sensor_id string, emit_no long, last_seq long, height_sum long",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Emits, after every row of a key in arrival order, the key's total so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _concat(rows).sort_values(["line_id", "pos"], kind="stable").reset_index(drop=True)
+        before = self.total.get()[0] if self.total.exists() else 0
+        running = before + pd.RangeIndex(1, len(batch) + 1).to_numpy()
+        self.total.update((int(running[-1]),))
+        yield pd.DataFrame({"line_id": batch["line_id"], "pos": batch["pos"], "word": key[0], "running_count": running})
+
+    def close(self) -> None:
+        pass
+
+
+def running_word_count_stream(tokens: DataFrame) -> DataFrame:
+    """Running count per word over a stream of tokens (``line_id, pos, word``) arriving in corpus order."""
+    use_rocksdb_state(tokens.sparkSession)
+    return tokens.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCountProcessor(),
+        outputStructType="line_id long, pos long, word string, running_count long",
+        outputMode="Append",
+        timeMode="None",
+    )

@@ -33,7 +33,7 @@ def _land(spark, rows, schema, landing, i):
 def _run(spark, build, name, batches, tmp_path, restart_after=1):
     """Land ``batches`` one file each, stopping and resuming the job after ``restart_after`` files."""
     landing = tmp_path / "landing"
-    landing.mkdir()
+    landing.mkdir(parents=True)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def run():
@@ -152,3 +152,40 @@ def test_rising_alarm_job_writes_three_outputs(spark, tmp_path):
     assert sorted(alarms) == [("tb-1", 15), ("tb-1", 35)]
     assert spark.read.parquet(os.path.join(out, "readings")).count() == 3
     assert [r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == ["field_count"]
+
+
+def test_count_windows_stream_equals_batch_across_batches(spark, tmp_path):
+    heights = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11]
+    rows = [(i + 1, T0, f"tb-1,{i},{h}") for i, h in enumerate(heights)] + [(50, T0, "tb-2,1,5")]
+    batches = [rows[:2], rows[2:7], rows[7:]]
+    readings_of = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_lines"])
+    batch_readings = sensors.sensor_readings(readings_of)
+
+    def build(size, slide):
+        def f(stream):
+            parsed = sensors.parse_sensor_lines(stream).where(F.col("reason").isNull())
+            return stateful.count_windows_stream(parsed, size, slide)
+        return f
+
+    sliding = _run(spark, build(3, 2), "sensor_lines", batches, tmp_path / "a", 2)
+    expected = sensors.count_window_sliding(batch_readings)
+    assert sorted(map(tuple, sliding.collect())) == sorted(map(tuple, expected.collect()))
+    tumbling = _run(spark, build(3, 3), "sensor_lines", batches, tmp_path / "b", 2)
+    expected = sensors.count_window_tumbling(batch_readings)
+    assert sorted(map(tuple, tumbling.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_running_word_count_stream_equals_batch(spark, tmp_path):
+    from eventlens.operators import text
+
+    lines = spark.createDataFrame([(0, "a b a"), (1, "b  a"), (2, "   "), (3, "")], "line_id BIGINT, line STRING")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tokens = text.tokens(lines)
+    for i in range(4):
+        _land(spark, [tuple(r) for r in tokens.where(F.col("line_id") == i).collect()], "line_id BIGINT, pos BIGINT, word STRING", str(landing), i)
+    stream = spark.readStream.schema("line_id BIGINT, pos BIGINT, word STRING").option("maxFilesPerTrigger", 1).parquet(str(landing))
+    out = str(tmp_path / "out")
+    start_to_table(stateful.running_word_count_stream(stream), out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    expected = text.running_word_count(lines)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, expected.collect()))
