@@ -2,11 +2,13 @@
 
 Each ``run_*`` function takes the session, the input location (the feed's
 parquet table, or a folder of text files for word count) and an output
-folder; it writes one or more parquet tables under the output folder,
-replacing them, so a rerun gives the same tables.  Where a job has several
-outputs, the first written table is read back for the others: the expensive
-part (parsing, ranking) runs once and the lineage is cut at a table on
-shared storage.
+folder.  Every result table ``<output>/<name>`` is versioned: a run writes
+``<output>/<name>/run_id=<run_id>`` and readers take the newest version
+(:func:`eventlens.sinks.tables.read_latest`), so a rerun replaces the table
+for its readers without deleting anything.  Where a job has several outputs,
+the first written table is read back for the others: the expensive part
+(parsing, ranking) runs once and the lineage is cut at a table on shared
+storage.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import plan_chunks
 from eventlens.operators.windows import sliding_counts
 from eventlens.sinks.kv import write_hash
-from eventlens.sinks.tables import write_table
+from eventlens.sinks.tables import new_run_id, write_version
 from eventlens.sources.feeds import FEED_SCHEMAS
 from eventlens.sources.text import read_lines
 
@@ -30,31 +32,47 @@ def _feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
-def _out(output: str, name: str) -> str:
-    return os.path.join(output, name)
+class _Run:
+    """The output folder and version id of one job run."""
 
+    def __init__(self, output: str, run_id: str | None):
+        self.output = output
+        self.run_id = run_id or new_run_id()
 
-def run_hot_items(spark: SparkSession, input_path: str, output: str) -> None:
+    def write(self, df: DataFrame, name: str, partition_by=None) -> str:
+        return write_version(df, os.path.join(self.output, name), self.run_id, partition_by)
+
+
+def run_hot_items(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Top three viewed items per sliding hour -> ``<output>/hot_items``."""
-    write_table(traffic.hot_items(_feed(spark, input_path, "user_behavior")), _out(output, "hot_items"))
+    run = _Run(output, run_id)
+    run.write(traffic.hot_items(_feed(spark, input_path, "user_behavior")), "hot_items")
 
 
-def run_page_views(spark: SparkSession, input_path: str, output: str) -> None:
+def run_page_views(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Page views per clock hour -> ``<output>/page_views``."""
-    write_table(traffic.page_views(_feed(spark, input_path, "user_behavior")), _out(output, "page_views"))
+    run = _Run(output, run_id)
+    run.write(traffic.page_views(_feed(spark, input_path, "user_behavior")), "page_views")
 
 
-def run_unique_visitors(spark: SparkSession, input_path: str, output: str, kv_client_factory=None) -> None:
+def run_unique_visitors(
+    spark: SparkSession, input_path: str, output: str, kv_client_factory=None, run_id: str | None = None
+) -> None:
     """Exact and bitmap visitors per hour -> ``<output>/unique_visitors`` and ``<output>/unique_visitors_bitmap``.
 
     With ``kv_client_factory``, each hour's slot count is also published to the
     key-value store as field ``<window_start>`` of hash ``uv_slots``.
     """
+    run = _Run(output, run_id)
     feed = _feed(spark, input_path, "user_behavior")
-    write_table(traffic.unique_visitors(feed), _out(output, "unique_visitors"))
-    write_table(traffic.unique_visitors_bitmap(feed), _out(output, "unique_visitors_bitmap"))
+    run.write(traffic.unique_visitors(feed), "unique_visitors")
+    bitmap_path = run.write(traffic.unique_visitors_bitmap(feed), "unique_visitors_bitmap")
     if kv_client_factory is not None:
-        counts = spark.read.parquet(_out(output, "unique_visitors_bitmap"))
+        counts = spark.read.parquet(bitmap_path)
         write_hash(
             counts.select(
                 F.lit("uv_slots").alias("hash_key"),
@@ -65,49 +83,67 @@ def run_unique_visitors(spark: SparkSession, input_path: str, output: str, kv_cl
         )
 
 
-def run_hot_urls(spark: SparkSession, input_path: str, output: str) -> None:
+def run_hot_urls(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Parsed requests, rejected lines and top three URLs -> ``requests``, ``rejects``, ``hot_urls``."""
+    run = _Run(output, run_id)
     lines = _feed(spark, input_path, "access_log")
-    write_table(access.access_requests(lines), _out(output, "requests"))
-    write_table(access.access_log_rejects(lines), _out(output, "rejects"))
-    requests = spark.read.parquet(_out(output, "requests")).select("url", F.unix_seconds("ts").alias("ts_s"))
+    requests_path = run.write(access.access_requests(lines), "requests")
+    run.write(access.access_log_rejects(lines), "rejects")
+    requests = spark.read.parquet(requests_path).select("url", F.unix_seconds("ts").alias("ts_s"))
     counts = sliding_counts(requests, "ts_s", ["url"], 600, 5, "hits")
     ranked = top_k(counts, ["window_end"], [F.col("hits").desc(), F.col("url").asc()], 3)
-    write_table(ranked.select("window_end", "rank", "url", "hits"), _out(output, "hot_urls"))
+    run.write(ranked.select("window_end", "rank", "url", "hits"), "hot_urls")
 
 
-def run_channel_counts(spark: SparkSession, input_path: str, output: str) -> None:
+def run_channel_counts(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Marketing events per channel and behaviour in sliding minutes -> ``<output>/channel_counts``."""
-    write_table(marketing.channel_counts(_feed(spark, input_path, "marketing_events")), _out(output, "channel_counts"))
+    run = _Run(output, run_id)
+    run.write(marketing.channel_counts(_feed(spark, input_path, "marketing_events")), "channel_counts")
 
 
-def run_ad_clicks(spark: SparkSession, input_path: str, output: str, threshold: int = ads.CAP_THRESHOLD) -> None:
+def run_ad_clicks(
+    spark: SparkSession, input_path: str, output: str, threshold: int = ads.CAP_THRESHOLD, run_id: str | None = None
+) -> None:
     """Click-cap statuses, alerts and capped window counts -> ``statuses``, ``alerts``, ``capped_counts``."""
+    run = _Run(output, run_id)
     feed = _feed(spark, input_path, "ad_clicks")
-    write_table(ads.click_cap(feed, threshold, plan_chunks(feed, "seq")), _out(output, "statuses"), partition_by=["status"])
-    statuses = spark.read.parquet(_out(output, "statuses"))
-    write_table(ads.click_cap_alerts(statuses, ads.daily_click_totals(feed)), _out(output, "alerts"))
-    write_table(ads.ad_clicks_capped(statuses), _out(output, "capped_counts"))
+    statuses_path = run.write(ads.click_cap(feed, threshold, plan_chunks(feed, "seq")), "statuses", partition_by=["status"])
+    statuses = spark.read.parquet(statuses_path)
+    run.write(ads.click_cap_alerts(statuses, ads.daily_click_totals(feed)), "alerts")
+    run.write(ads.ad_clicks_capped(statuses), "capped_counts")
 
 
-def run_login_failures(spark: SparkSession, input_path: str, output: str, arrival_order: bool = False) -> None:
+def run_login_failures(
+    spark: SparkSession, input_path: str, output: str, arrival_order: bool = False, run_id: str | None = None
+) -> None:
     """Quick repeated login failures -> ``<output>/login_failures``."""
+    run = _Run(output, run_id)
     feed = _feed(spark, input_path, "login_events")
-    write_table(logins.login_failures(feed, arrival_order=arrival_order), _out(output, "login_failures"))
+    run.write(logins.login_failures(feed, arrival_order=arrival_order), "login_failures")
 
 
-def run_rising_alarm(spark: SparkSession, input_path: str, output: str) -> None:
+def run_rising_alarm(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Readings, rejected lines and rising-level alarms -> ``readings``, ``rejects``, ``alarms``."""
+    run = _Run(output, run_id)
     lines = _feed(spark, input_path, "sensor_lines")
-    write_table(sensors.sensor_readings(lines), _out(output, "readings"))
-    write_table(sensors.sensor_line_rejects(lines), _out(output, "rejects"))
-    readings = spark.read.parquet(_out(output, "readings"))
-    write_table(sensors.rising_alarm(readings), _out(output, "alarms"))
+    readings_path = run.write(sensors.sensor_readings(lines), "readings")
+    run.write(sensors.sensor_line_rejects(lines), "rejects")
+    readings = spark.read.parquet(readings_path)
+    run.write(sensors.rising_alarm(readings), "alarms")
 
 
-def run_word_count(spark: SparkSession, input_path: str, output: str) -> None:
+def run_word_count(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Token counts over every text file of ``input_path`` -> ``<output>/word_count``."""
-    write_table(text.word_count(read_lines(spark, input_path)), _out(output, "word_count"))
+    run = _Run(output, run_id)
+    run.write(text.word_count(read_lines(spark, input_path)), "word_count")
 
 
 _INGEST = {
@@ -118,22 +154,31 @@ _INGEST = {
 }
 
 
-def run_ingest(spark: SparkSession, feed_name: str, input_path: str, output: str) -> None:
+def run_ingest(
+    spark: SparkSession, feed_name: str, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Typed clean table and quarantine of one tabular feed -> ``clean`` and ``quarantine``."""
+    run = _Run(output, run_id)
     clean, rejects = _INGEST[feed_name](_feed(spark, input_path, feed_name))
-    write_table(clean, _out(output, "clean"))
-    write_table(rejects, _out(output, "quarantine"))
+    run.write(clean, "clean")
+    run.write(rejects, "quarantine")
 
 
-def run_ingest_sensors(spark: SparkSession, input_path: str, output: str) -> None:
+def run_ingest_sensors(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Typed readings and quarantine of the sensor feed -> ``readings`` and ``quarantine``."""
+    run = _Run(output, run_id)
     lines = _feed(spark, input_path, "sensor_lines")
-    write_table(sensors.sensor_readings(lines), _out(output, "readings"))
-    write_table(sensors.sensor_line_rejects(lines), _out(output, "quarantine"))
+    run.write(sensors.sensor_readings(lines), "readings")
+    run.write(sensors.sensor_line_rejects(lines), "quarantine")
 
 
-def run_ingest_access_log(spark: SparkSession, input_path: str, output: str) -> None:
+def run_ingest_access_log(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
     """Typed requests and quarantine of the web-server log -> ``requests`` and ``quarantine``."""
+    run = _Run(output, run_id)
     lines = _feed(spark, input_path, "access_log")
-    write_table(access.access_requests(lines), _out(output, "requests"))
-    write_table(access.access_log_rejects(lines), _out(output, "quarantine"))
+    run.write(access.access_requests(lines), "requests")
+    run.write(access.access_log_rejects(lines), "quarantine")

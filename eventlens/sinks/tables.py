@@ -1,15 +1,72 @@
-"""Result tables."""
+"""Result tables.
+
+Writers never delete: a table is written once into a fresh folder, and a
+rerun writes a new version beside the old one instead of replacing it in
+place.  Readers take the newest version, so rerunning a job on the same input
+gives the same table without removing anything the caller owns.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_RUN_DIR = re.compile(r"^run_id=(.+)$")
+
+
+def new_run_id() -> str:
+    """A sortable id for one run of a job (UTC time to the microsecond)."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as parquet at ``path``; the default mode replaces the table, so a rerun is idempotent."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write ``df`` as parquet at ``path``; fails rather than overwrite an existing table."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def version_path(table: str, run_id: str) -> str:
+    """Folder of one version of a versioned table."""
+    return f"{table.rstrip('/')}/run_id={run_id}"
+
+
+def write_version(df: DataFrame, table: str, run_id: str, partition_by: Sequence[str] | None = None) -> str:
+    """Write ``df`` as version ``run_id`` of ``table`` and return the version's folder."""
+    path = version_path(table, run_id)
+    write_table(df, path, partition_by)
+    return path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
+    fs, hpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def latest_version(spark: SparkSession, table: str) -> str:
+    """Folder of the newest completed version of ``table``."""
+    fs, hpath = _fs(spark, table)
+    versions = []
+    for status in fs.listStatus(hpath):
+        m = _RUN_DIR.match(status.getPath().getName())
+        if m and status.isDirectory() and committed(spark, status.getPath().toString()):
+            versions.append((m.group(1), status.getPath().toString()))
+    if not versions:
+        raise FileNotFoundError(f"no completed version under {table}")
+    return max(versions)[1]
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """Read the newest completed version of a versioned table."""
+    return spark.read.parquet(latest_version(spark, table))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import split_dropping_trailing
 from eventlens.operators.sensors import parse_sensor_lines
+from eventlens.sinks.tables import committed
 from eventlens.streaming.runner import batch_writer
 
 
@@ -41,9 +42,29 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def counts_table_handler(path: str):
-    """foreachBatch handler replacing the counts table with the batch's complete result."""
+    """foreachBatch handler writing each batch's complete counts as a new snapshot.
+
+    Snapshot ``<path>/batch_id=<id>`` holds the whole table after that batch;
+    a replayed batch whose snapshot is complete is skipped.  Read the newest
+    with :func:`latest_snapshot`.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        target = f"{path}/batch_id={batch_id}"
+        if not committed(batch.sparkSession, target):
+            batch.write.mode("append").parquet(target)
 
     return handle
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot written by :func:`counts_table_handler`."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and committed(spark, status.getPath().toString()):
+            ids.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    return spark.read.parquet(max(ids)[1])

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.access import parse_access_log
 from eventlens.operators.sensors import parse_sensor_lines
 from eventlens.sinks.kv import write_hash
+from eventlens.sinks.tables import committed
 from eventlens.streaming import feeds, stateful, windows
 from eventlens.streaming.runner import batch_writer, start_foreach_batch, start_to_table
 
@@ -80,7 +81,10 @@ def start_new_visitors_job(
     counts = windows.hourly_slot_counts_stream(source())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+        target = f"{counts_path}/batch_id={batch_id}"
+        if committed(batch.sparkSession, target):
+            return
+        batch.write.mode("append").parquet(target)
         if kv_client_factory is not None:
             entries = batch.select(
                 F.lit("uv_slots").alias("hash_key"),

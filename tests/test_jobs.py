@@ -9,6 +9,7 @@ from eventlens.plans import jobs
 from eventlens.plans import sensors as sensor_queries
 from eventlens.plans import text as text_queries
 from eventlens.plans.__main__ import main
+from eventlens.sinks.tables import read_latest
 from eventlens.sources.feeds import feed_path
 from tests.conftest import assert_same_rows, canonical_spark_rows
 
@@ -22,20 +23,21 @@ def test_ad_clicks_job_outputs(spark, data_root, tmp_path):
     out = str(tmp_path / "ads")
     for _ in range(2):
         jobs.run_ad_clicks(spark, feed_path(in_dir, "ad_clicks"), out)
-    statuses = spark.read.parquet(os.path.join(out, "statuses")).select(
+    assert len(os.listdir(os.path.join(out, "statuses"))) == 2
+    statuses = read_latest(spark, os.path.join(out, "statuses")).select(
         "seq", "user_id", "province", "ad_id", "day", "click_no", "status"
     )
     _same(statuses, ad_queries.click_cap(spark, in_dir))
-    _same(spark.read.parquet(os.path.join(out, "alerts")), ad_queries.click_cap_alerts(spark, in_dir))
-    _same(spark.read.parquet(os.path.join(out, "capped_counts")), ad_queries.ad_clicks_capped(spark, in_dir))
+    _same(read_latest(spark, os.path.join(out, "alerts")), ad_queries.click_cap_alerts(spark, in_dir))
+    _same(read_latest(spark, os.path.join(out, "capped_counts")), ad_queries.ad_clicks_capped(spark, in_dir))
 
 
 def test_rising_alarm_job_via_command_line(spark, data_root, tmp_path):
     in_dir = os.path.join(data_root, "sf0.001")
     out = str(tmp_path / "sensors")
     main(["rising_alarm", "--input", feed_path(in_dir, "sensor_lines"), "--output", out])
-    _same(spark.read.parquet(os.path.join(out, "alarms")), sensor_queries.rising_alarm(spark, in_dir))
-    _same(spark.read.parquet(os.path.join(out, "rejects")), sensor_queries.sensor_line_rejects(spark, in_dir))
+    _same(read_latest(spark, os.path.join(out, "alarms")), sensor_queries.rising_alarm(spark, in_dir))
+    _same(read_latest(spark, os.path.join(out, "rejects")), sensor_queries.sensor_line_rejects(spark, in_dir))
 
 
 def test_word_count_job_reads_every_text_file(spark, data_root, tmp_path):
@@ -47,4 +49,4 @@ def test_word_count_job_reads_every_text_file(spark, data_root, tmp_path):
     (corpus / "a.txt").write_text("".join(r.line + "\n" for r in lines[:half]), encoding="utf-8")
     (corpus / "b.csv").write_text("".join(r.line + "\n" for r in lines[half:]), encoding="utf-8")
     jobs.run_word_count(spark, str(corpus), str(tmp_path / "out"))
-    _same(spark.read.parquet(str(tmp_path / "out" / "word_count")), text_queries.word_count(spark, in_dir))
+    _same(read_latest(spark, str(tmp_path / "out" / "word_count")), text_queries.word_count(spark, in_dir))

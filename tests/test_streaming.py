@@ -22,7 +22,7 @@ FAR = 4102444800
 def _land(spark, rows, schema, landing, i):
     """Write ``rows`` as one parquet file landing after the earlier ones."""
     staging = os.path.join(landing, "..", f"staging-{i}")
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(staging)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
     part = glob.glob(os.path.join(staging, "part-*.parquet"))[0]
     dst = os.path.join(landing, f"batch-{i:04d}.parquet")
     os.rename(part, dst)
