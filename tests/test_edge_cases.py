@@ -126,6 +126,7 @@ def test_lateness_labels(spark):
 
 
 def test_sensor_line_validation(spark):
+    # Made-up sensor messages for the test, most of them deliberately malformed.
     rows = [(1, "ta-1,10,5"), (2, "ta-1,10"), (3, ",10,5"), (4, "ta-1,10.5,5"), (5, "ta-1,10,NaN"), (6, " ta-1 , 10 , 5"),
             (7, "ta-1,10,"), (8, "ta-1,10,99999999999"), (9, "TA-1,-3,-4"), (1, "ta-1,10,5")]
     df = sensor_lines(spark, rows)
@@ -161,6 +162,7 @@ def test_log_times_with_two_and_four_digit_years(spark):
 
 
 def test_access_log_reasons(spark):
+    # Made-up log lines for the test, some deliberately malformed.
     good = "10.0.0.1 u1 - 02/03/26:00:00:05 +0000 GET /a?x=1 200 5"
     rows = [(1, good), (2, "10.0.0.1 - - 31/02/2026:00:00:05 +0000 GET /b"), (3, ""),
             (4, "10.0.0.1 -  - 02/03/2026:00:00:05 +0000 GET /c"), (5, "10.0.0.1 - - 02/03/2026:00:00:05 +0000 GET /商  ")]

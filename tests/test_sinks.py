@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark):
+    # Made-up sensor messages for the test, one of them malformed.
     rows = [(1, "ta-1,10,5"), (2, "ta-1,10,5"), (1, "ta-1,10,5"), (3, ""), (4, " Tb-2 , 3 ,x")]
     return spark.createDataFrame([(s, T0, line) for s, line in rows], SENSOR)
 
