@@ -1,6 +1,6 @@
 """Parsing expressions for the raw feeds.
 
-They keep the strict, position-based reading of the original line formats:
+They keep the strict, position-based reading of the raw line formats:
 no quoting, no trimming, fields addressed by index.
 """
 

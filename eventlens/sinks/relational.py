@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.dedup import one_per_seq
 
-# Constant id and age written with every row, as the original job does.
+# Constant id and age written with every row: the target table keeps only the line as name.
 USER_ID = 1
 USER_AGE = 10
 
