@@ -40,6 +40,21 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
+def _fresh(batch: pd.DataFrame, state, field: int = 0) -> pd.DataFrame:
+    """A key's new rows in ``seq`` order, replays removed.
+
+    ``seq`` is the feed offset, so within a key it only grows in arrival
+    order and a replay carries an offset already processed.  Keeping the
+    last processed offset in the key's state (``state``, value ``field``)
+    removes replays exactly with constant state per key, where a stream-wide
+    dedup would keep every offset ever seen.
+    """
+    batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if state.exists():
+        batch = batch[batch["seq"] > state.get()[field]]
+    return batch.reset_index(drop=True)
+
+
 # --- daily click cap ---------------------------------------------------------------
 
 class ClickCapProcessor(StatefulProcessor):
@@ -57,14 +72,18 @@ class ClickCapProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.counts = handle.getMapState("counts", "day long", "n long")
+        self.last_seq = handle.getValueState("last_seq", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows).sort_values("seq", kind="stable").reset_index(drop=True)
+        batch = _fresh(_concat(rows), self.last_seq)
+        if batch.empty:
+            return
         numbers = pd.Series(0, index=batch.index, dtype="int64")
         for day, idx in batch.groupby("day_index", sort=True).groups.items():
             before = self.counts.getValue((int(day),))[0] if self.counts.containsKey((int(day),)) else 0
             numbers[idx] = before + pd.RangeIndex(1, len(idx) + 1).to_numpy()
             self.counts.updateValue((int(day),), (int(before + len(idx)),))
+        self.last_seq.update((int(batch["seq"].iloc[-1]),))
         newest = int(batch["day_index"].max())
         for (day,) in list(self.counts.keys()):
             if day < newest - self.retention_days:
@@ -110,9 +129,7 @@ def click_cap_stream(
         F.timestamp_seconds("ts_s").alias("ts"),
     )
     if delay:
-        clicks = clicks.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
-    else:
-        clicks = clicks.dropDuplicates(["seq"])
+        clicks = clicks.withWatermark("ts", delay)
     return clicks.groupBy("province", "ad_id").transformWithStateInPandas(
         statefulProcessor=ClickCapProcessor(threshold, retention_days),
         outputStructType=CAP_OUTPUT,
@@ -137,7 +154,9 @@ class LoginFailureProcessor(StatefulProcessor):
         self.last = handle.getValueState("last", "seq long, ts_s long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows).sort_values("seq", kind="stable").reset_index(drop=True)
+        batch = _fresh(_concat(rows), self.last, field=0)
+        if batch.empty:
+            return
         prev_seq = batch["seq"].shift(1)
         prev_ts = batch["ts_s"].shift(1)
         if self.last.exists():
@@ -167,7 +186,7 @@ def login_failures_stream(login_events: DataFrame, max_gap_s: int = 2, fail: str
     use_rocksdb_state(login_events.sparkSession)
     fails = login_events.where(
         (F.col("event_type") == fail) & F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()
-    ).select("user_id", "seq", "ts_s").dropDuplicates(["seq"])
+    ).select("user_id", "seq", "ts_s")
     return fails.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=LoginFailureProcessor(max_gap_s),
         outputStructType=ALERT_OUTPUT,
@@ -384,9 +403,13 @@ class CountWindowProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", "n long")
         self.tail = handle.getListState("tail", "seq long, v long")
+        self.last_seq = handle.getValueState("last_seq", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows).sort_values("seq", kind="stable")
+        batch = _fresh(_concat(rows), self.last_seq)
+        if batch.empty:
+            return
+        self.last_seq.update((int(batch["seq"].iloc[-1]),))
         seen = self.seen.get()[0] if self.seen.exists() else 0
         history = [tuple(t) for t in self.tail.get()] if self.tail.exists() else []
         values = history + list(zip(batch["seq"].astype("int64"), batch[self.value_col].astype("int64")))
@@ -416,7 +439,7 @@ def count_windows_stream(readings: DataFrame, size: int = 3, slide: int = 2) ->
     ``emit_no`` numbers the complete tumbling groups.
     """
     use_rocksdb_state(readings.sparkSession)
-    rows = readings.select("seq", "sensor_id", "height").dropDuplicates(["seq"])
+    rows = readings.select("seq", "sensor_id", "height")
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=CountWindowProcessor(size, slide, "height"),
         outputStructType="sensor_id string, emit_no long, last_seq long, height_sum long",
