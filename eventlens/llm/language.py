@@ -138,25 +138,48 @@ def predict_language(docs: DataFrame, model: PieceModel | None, id_col: str = "d
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        m = shared.value
-        memory = WordMemory(len(m.languages)) if m else None
+        classify = classifier(shared.value)
         for batch in batches:
             for rows in text_groups(batch):
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                names, scores = np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
-                if m:
-                    codes, starts, ends, owner = letter_words(texts)
-                    values = memory.values_of(codes, starts, ends, lambda a, b: m.scores(codes, a, b))
-                    total = np.stack([np.bincount(owner, weights=v, minlength=len(texts)) for v in values.T], axis=1)
-                    some = np.bincount(owner, minlength=len(texts)) > 0
-                    names[some] = np.array(m.languages, dtype=object)[total.argmax(axis=1)][some]
-                    scores[some] = (1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))[some]
+                names, scores = classify([t or "" for t in rows.column(1).to_pylist()])
                 yield pa.record_batch({"doc_id": rows.column(0), "lang_pred": pa.array(names.tolist(), pa.string()), "score": pa.array(scores)})
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def text_groups(batch: pa.RecordBatch, limit: int = 1 << 21):
-    """Cut a batch whose second column is text into rows of at most ``limit`` bytes together, or one row."""
-    for rows, _, _ in text_slices(batch, batch.schema.names[1], limit):
+def keep_known_languages(docs: DataFrame, model: PieceModel | None, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is recognised with at least ``least_score``, with all their columns."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def keep(batches):
+        classify = classifier(shared.value)
+        for batch in batches:
+            for rows in text_groups(batch, at):
+                names, scores = classify([t or "" for t in rows.column(at).to_pylist()])
+                yield rows.filter(pa.array((names != "und") & (scores >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def classifier(model: PieceModel | None):
+    """A function giving language and score of each of some texts; it remembers the words it has met."""
+    memory = WordMemory(len(model.languages)) if model else None
+
+    def classify(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        names, scores = np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
+        if model:
+            codes, starts, ends, owner = letter_words(texts)
+            values = memory.values_of(codes, starts, ends, lambda a, b: model.scores(codes, a, b))
+            total = np.stack([np.bincount(owner, weights=v, minlength=len(texts)) for v in values.T], axis=1)
+            some = np.bincount(owner, minlength=len(texts)) > 0
+            names[some] = np.array(model.languages, dtype=object)[total.argmax(axis=1)][some]
+            scores[some] = (1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))[some]
+        return names, scores
+
+    return classify
+
+
+def text_groups(batch: pa.RecordBatch, column: int = 1, limit: int = 1 << 21):
+    """Cut a batch into rows whose texts have at most ``limit`` bytes together, or one row."""
+    for rows, _, _ in text_slices(batch, batch.schema.names[column], limit):
         yield rows

@@ -56,34 +56,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(hashed_counts(texts.select("text"), all_shingles))
 
+    def orders(s):
+        """How common a set's shingles are, and its prefix under either order."""
+        m = mix(s)
+        seen = counts.value[(m >> np.uint64(44)).astype(np.int64)]
+        prefix = len(s) - (-(-t * len(s) // 100)) + 1 if len(s) else 0
+        usual = float(np.log2(seen + 1.0).mean()) if len(s) else 0.0
+        # The second order: coarse rarity, then an unrelated hash.
+        return usual, s[np.lexsort((m, seen))[:prefix]].view(_SIGNED), s[np.lexsort((mix(m), np.log2(seen + 1.0).astype(np.int8)))[:prefix]].view(_SIGNED)
+
     def sign(batches):
-        weights = np.log2(counts.value + 1.0).astype(np.float32)
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                sizes, keys, usual, rare, other = [], [], [], [], []
-                for s in shingle_sets(data, offsets, shingle_words):
-                    m = mix(s)
-                    slot = (m >> np.uint64(44)).astype(np.int64)
-                    prefix = len(s) - (-(-t * len(s) // 100)) + 1 if len(s) else 0
-                    seen = counts.value[slot]
-                    sizes.append(len(s))
-                    keys.append(int(np.bitwise_xor.reduce(mix(m + np.uint64(len(s)))).astype(_SIGNED)) if len(s) else 0)
-                    usual.append(float(weights[slot].mean()) if len(s) else 0.0)
-                    rare.append(s[np.lexsort((m, seen))[:prefix]].view(_SIGNED))
-                    # The second order: coarse rarity, then an unrelated hash.
-                    other.append(s[np.lexsort((mix(m), np.log2(seen + 1.0).astype(np.int8)))[:prefix]].view(_SIGNED))
+                sets = list(shingle_sets(data, offsets, shingle_words))
+                ordered = [orders(s) for s in sets]
                 yield pa.record_batch(
                     {
                         "doc_id": rows.column(0),
-                        "n": pa.array(sizes, pa.int32()),
-                        "node": pa.array(keys, pa.int64()),
-                        "usual": pa.array(usual, pa.float32()),
-                        "rare": _lists(rare),
-                        "other": _lists(other),
+                        "n": pa.array([len(s) for s in sets], pa.int32()),
+                        "node": pa.array([_node(s) for s in sets], pa.int64()),
+                        "usual": pa.array([o[0] for o in ordered], pa.float32()),
+                        "rare": _lists([o[1] for o in ordered]),
                     }
                 )
 
-    signed = written(texts.mapInArrow(sign, "doc_id long, n int, node long, usual float, rare array<long>, other array<long>"), "signatures")
+    signed = written(texts.mapInArrow(sign, "doc_id long, n int, node long, usual float, rare array<long>"), "signatures")
     index = signed.where("n > 0").select("node", "n", "usual", F.posexplode("rare").alias("place", "token"))
     shared = index.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
     members = written(index.join(shared, "token").distinct(), "members")
@@ -100,29 +97,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under the second order too and whose sets overlap enough."""
-        ends = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node"), "ends")
-        wanted = spark.sparkContext.broadcast(hashed_counts(ends.select("doc_id"), lambda batch: [_id_hashes(batch)]) > 0)
-
-        def some(batches):
-            for batch in batches:
-                yield batch.filter(pa.array(wanted.value[(_id_hashes(batch) >> np.uint64(44)).astype(np.int64)]))
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("doc_id")
+        wanted = spark.sparkContext.broadcast(hashed_counts(ends, lambda batch: [_id_hashes(batch)]) > 0)
 
         def to_sets(batches):
+            """Sets of the documents that the fixed-size filter lets pass; a few more than wanted do no harm."""
             for batch in batches:
-                for rows, data, offsets in text_slices(batch, "text"):
-                    yield pa.record_batch({"node": rows.column(1), "shingles": _lists([s.view(_SIGNED) for s in shingle_sets(data, offsets, shingle_words)])})
-
-        prefixes = signed.select("doc_id", "other").join(ends, "doc_id").select("node", "other")
-        pairs = (
-            pairs.join(prefixes.select(F.col("node").alias("a"), F.col("other").alias("x")), "a")
-            .join(prefixes.select(F.col("node").alias("b"), F.col("other").alias("y")), "b")
-            .where(F.arrays_overlap("x", "y"))
-            .select("a", "b")
-        )
-        sets = written(texts.mapInArrow(some, texts.schema).join(ends, "doc_id").select("doc_id", "node", "text").mapInArrow(to_sets, "node long, shingles array<long>"), "sets")
+                some = batch.filter(pa.array(wanted.value[(_id_hashes(batch) >> np.uint64(44)).astype(np.int64)]))
+                for _, data, offsets in text_slices(some, "text"):
+                    sets = list(shingle_sets(data, offsets, shingle_words))
+                    yield pa.record_batch({"node": pa.array([_node(s) for s in sets], pa.int64()), "other": _lists([orders(s)[2] for s in sets]), "shingles": _lists([s.view(_SIGNED) for s in sets])})
+
+        sets = written(texts.mapInArrow(to_sets, "node long, other array<long>, shingles array<long>"), "sets")
+
+        def both(pairs: DataFrame, column: str) -> DataFrame:
+            return pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col(column).alias("y")), "b")
+
+        close = both(pairs, "other").where(F.arrays_overlap("x", "y")).select("a", "b").distinct()
         return (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+            both(close, "shingles")
             .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("both"))
             .where(f"100 * both >= {t} * (total - both)")
             .select("a", "b")
@@ -149,6 +142,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def _node(s: np.ndarray) -> int:
+    """Name of a set, the same for equal sets."""
+    return int(np.bitwise_xor.reduce(mix(mix(s) + np.uint64(len(s)))).astype(_SIGNED)) if len(s) else 0
+
+
 def _id_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return mix(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import archives, decontamination, language, near_duplicates, packing, quality, toxicity, vectors
+from eventlens.llm import archives, decontamination, language, near_duplicates, packing, quality, repeated_passages, repeated_strings, toxicity, vectors
 from eventlens.session import checkpoint_root
 
 
@@ -30,6 +30,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, similarity_percent=90)
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), window_words=35).drop("kept_text")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as pieces of training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), capacity=2048, end_id=1)
@@ -69,3 +74,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; learned from four fifths of the labelled ones."""
     scored = quality.score_quality(_table(spark, folder, "documents"), quality.fit_quality(_labelled(spark, folder, "quality")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred earlier."""
+    return repeated_strings.remove_repeated_strings(_table(spark, folder, "documents"), width=100)
