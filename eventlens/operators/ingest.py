@@ -3,7 +3,7 @@
 Each feed loads into one row per ``seq`` (replays dropped) with text kept
 exactly as stored and the epoch time turned into a UTC timestamp.  A row
 missing any required field goes to the quarantine with the first missing
-field as its reason.
+field as its reason, and so does one whose time no timestamp can hold.
 """
 
 from __future__ import annotations
@@ -24,8 +24,15 @@ def _missing_reason(required: Sequence[str]) -> Column:
     return reason
 
 
+#: The last second of the year 9999, the latest that a timestamp can be read back from.
+_LATEST_S = 253_402_300_799
+
+
 def _split(feed: DataFrame, required: Sequence[str], columns: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-    flagged = feed.withColumn("reason", _missing_reason(required))
+    time = "ts_ms" if "ts_ms" in required else "ts_s"
+    latest = _LATEST_S * (1000 if time == "ts_ms" else 1)
+    impossible = ~F.coalesce(F.col(time).between(-latest, latest), F.lit(True))
+    flagged = feed.withColumn("reason", F.coalesce(_missing_reason(required), F.when(impossible, F.lit(f"impossible_{time}"))))
     clean = one_per_seq(flagged.where(F.col("reason").isNull()).select(*columns))
     rejects = one_per_seq(flagged.where(F.col("reason").isNotNull()).select("seq", "reason"))
     return clean, rejects

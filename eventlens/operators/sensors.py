@@ -141,7 +141,10 @@ def count_window_sliding(
     numbered = _numbered(readings, chunking)
     first = floor_div(F.col("_rn") + F.lit(slide - 1), slide)
     last = floor_div(F.col("_rn") + F.lit(size - 1), slide)
-    fanned = numbered.select("sensor_id", "seq", "height", "_rn", F.explode(F.sequence(first, last)).alias("emit_no"))
+    # With a slide above the size, some readings feed no emission.
+    fanned = numbered.where(first <= last).select(
+        "sensor_id", "seq", "height", "_rn", F.explode(F.sequence(first, last)).alias("emit_no")
+    )
     groups = fanned.groupBy("sensor_id", "emit_no").agg(
         F.max("_rn").alias("_top"),
         F.max_by("seq", "_rn").alias("last_seq"),
@@ -200,10 +203,11 @@ def late_row_labels(
     """
     if chunking is None:
         chunking = plan_chunks(readings, "seq")
-    with_max = prior_max(readings.withColumn("_t_ms", F.col("ts_s") * 1000), "seq", "_t_ms", chunking, "_m")
+    with_max = prior_max(readings, "seq", "ts_s", chunking, "_m")
     start = floor_to("ts_s", size_s)
-    last = (start + F.lit(size_s)) * 1000 - 1
-    watermark = F.col("_m") - F.lit(delay_ms)
+    # Any BIGINT is a valid time; in milliseconds it may need more than 64 bits.
+    last = (start + F.lit(size_s)).cast("decimal(20,0)") * 1000 - 1
+    watermark = F.col("_m").cast("decimal(20,0)") * 1000 - F.lit(delay_ms)
     label = (
         F.when(F.col("_m").isNull() | (watermark < last), F.lit("on_time"))
         .when(watermark < last + F.lit(lateness_ms), F.lit("late"))

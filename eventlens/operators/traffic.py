@@ -86,17 +86,17 @@ def unique_visitors_bitmap(behavior: DataFrame) -> DataFrame:
 def new_visitors(behavior: DataFrame) -> DataFrame:
     """Per hour and occupied slot, the earliest-arriving row that occupied it.
 
-    Returns ``window_start, window_end, slot, user_id, first_seq``.  The
-    minimum is a mergeable aggregate, so heavy users and hot hours are folded
-    map-side before any shuffle.
+    Returns ``window_start, window_end, slot, user_id, first_seq``.  Each user's
+    first arrival per hour is found before slots are hashed; all sums in
+    between are plain numbers, so they stay in hash tables and heavy users are
+    folded before any shuffle.
     """
-    rows = behavior.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()).select(
-        tumbling_start("ts_s", HOUR).alias("window_start"),
-        bitmap_slot("user_id").alias("slot"),
-        F.struct("seq", "user_id").alias("_first"),
+    rows = behavior.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull())
+    visits = rows.groupBy(tumbling_start("ts_s", HOUR).alias("window_start"), "user_id").agg(F.min("seq").alias("seq"))
+    first = visits.groupBy("window_start", bitmap_slot("user_id").alias("slot")).agg(
+        F.min_by("user_id", "seq").alias("user_id"), F.min("seq").alias("first_seq")
     )
-    first = rows.groupBy("window_start", "slot").agg(F.min("_first").alias("_first"))
-    return first.select(*_hour_bounds(), "slot", F.col("_first.user_id").alias("user_id"), F.col("_first.seq").alias("first_seq"))
+    return first.select(*_hour_bounds(), "slot", "user_id", "first_seq")
 
 
 def unique_visitors_approx(behavior: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -114,23 +114,21 @@ def unique_visitors_approx(behavior: DataFrame, relative_sd: float = 0.01) -> Da
 
 
 def hourly_traffic_summary(behavior: DataFrame, page_view: str = PAGE_VIEW) -> DataFrame:
-    """Page views, exact visitors and bitmap visitors per clock hour, in one pass.
+    """Page views, exact visitors and bitmap visitors per clock hour.
 
     Returns ``window_start, window_end, pv, uv, uv_slots``; each count is 0
-    where the hour has no matching rows.
+    where the hour has no matching rows.  Views and visitors are folded apart
+    and only the hourly tables are joined.
     """
-    rows = behavior.where(F.col("ts_s").isNotNull()).select(
-        tumbling_start("ts_s", HOUR).alias("window_start"),
-        F.when(F.col("behavior") == page_view, F.col("seq")).alias("_pv_seq"),
-        "user_id",
-        bitmap_slot("user_id").alias("_slot"),
-    )
-    return (
-        rows.groupBy("window_start")
-        .agg(
-            F.count_distinct("_pv_seq").alias("pv"),
-            F.count_distinct("user_id").alias("uv"),
-            F.count_distinct("_slot").alias("uv_slots"),
-        )
-        .select(*_hour_bounds(), "pv", "uv", "uv_slots")
+    rows = behavior.where(F.col("ts_s").isNotNull()).withColumn("window_start", tumbling_start("ts_s", HOUR))
+    visits = rows.select("window_start", "user_id").distinct()
+    views = rows.where(F.col("behavior") == page_view).select("window_start", "seq").distinct().groupBy("window_start").agg(F.count("seq").alias("pv"))
+    slots = (
+        visits.where(F.col("user_id").isNotNull())
+        .groupBy("window_start", bitmap_slot("user_id").alias("slot"))
+        .agg(F.count("user_id").alias("users"))
+        .groupBy("window_start")
+        .agg(F.sum("users").alias("uv"), F.count("slot").alias("uv_slots"))
     )
+    hours = visits.select("window_start").distinct().join(views, "window_start", "left").join(slots, "window_start", "left")
+    return hours.na.fill(0, ["pv", "uv", "uv_slots"]).select(*_hour_bounds(), "pv", "uv", "uv_slots")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,17 +34,13 @@ def get_session(app_name: str = "eventlens", master: str | None = None) -> Spark
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints: ``spark.checkpoint.dir`` when the cluster names one.
 
-    Only when the setting is absent (a local run or a test) is a fresh
-    folder created and recorded in the session, so later calls agree.
+    Only when the setting is absent is a fresh folder named, in the warehouse,
+    which a cluster shares too, and recorded so that later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="eventlens-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder for intermediate tables."""
-    return os.path.join(checkpoint_root(spark), name)

@@ -44,6 +44,23 @@ def start_click_cap_job(source: Source, out: str, ckpt: str, threshold: int = 10
     return [start_foreach_batch(stream, handler, os.path.join(ckpt, "cap"), available_now=available_now)]
 
 
+def start_ad_clicks_capped_job(source: Source, out: str, ckpt: str, threshold: int = 100, available_now: bool = False) -> list[StreamingQuery]:
+    """Click statuses to ``statuses``, and from that table ``alerts`` and the sliding counts ``clicks`` of passed clicks."""
+    statuses, statuses_ckpt = _paths(out, ckpt, "statuses")
+    capped = stateful.click_cap_stream(source(), threshold)
+    first = start_to_table(capped, statuses, statuses_ckpt, available_now=available_now)
+    if available_now:
+        first.awaitTermination()
+    table = capped.sparkSession.readStream.schema(capped.schema)
+    alerts = table.parquet(statuses).where(F.col("status") == "alert").drop("ts")
+    counts = stateful.ad_clicks_capped_stream(table.parquet(statuses))
+    return [
+        first,
+        start_to_table(alerts, *_paths(out, ckpt, "alerts"), available_now=available_now),
+        start_to_table(counts, *_paths(out, ckpt, "clicks"), available_now=available_now),
+    ]
+
+
 def start_rising_alarm_job(source: Source, out: str, ckpt: str, available_now: bool = False) -> list[StreamingQuery]:
     """Readings and rejected lines (``readings``, ``rejects``) and rising-level alarms (``alarms``)."""
     handler = feeds.sensor_topic_handler(os.path.join(out, "readings"), os.path.join(out, "rejects"))
@@ -82,9 +99,9 @@ def start_new_visitors_job(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         target = f"{counts_path}/batch_id={batch_id}"
-        if committed(batch.sparkSession, target):
-            return
-        batch.write.mode("append").parquet(target)
+        if not committed(batch.sparkSession, target):
+            batch.write.mode("append").parquet(target)
+        # Setting a field again does no harm, and a stop may have come between the two steps.
         if kv_client_factory is not None:
             entries = batch.select(
                 F.lit("uv_slots").alias("hash_key"),

@@ -10,6 +10,7 @@ values survive a restart.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,19 +41,27 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def _fresh(batch: pd.DataFrame, state, field: int = 0) -> pd.DataFrame:
+PARTITION_BITS = 48  # of a message's position, below which its offset stands
+
+
+def _fresh(batch: pd.DataFrame, newest) -> pd.DataFrame:
     """A key's new rows in ``seq`` order, replays removed.
 
-    ``seq`` is the feed offset, so within a key it only grows in arrival
-    order and a replay carries an offset already processed.  Keeping the
-    last processed offset in the key's state (``state``, value ``field``)
-    removes replays exactly with constant state per key, where a stream-wide
-    dedup would keep every offset ever seen.
+    ``seq`` is a position in the feed; above its lowest 48 bits it names the
+    partition, within which it only grows.  A replay carries a position already
+    processed.  ``newest``, a map state, holds the last one of each partition:
+    constant state per key, where a stream-wide dedup would keep every position.
     """
     batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
-    if state.exists():
-        batch = batch[batch["seq"] > state.get()[field]]
-    return batch.reset_index(drop=True)
+    kept = []
+    for partition, rows in batch.groupby(batch["seq"].to_numpy() >> PARTITION_BITS, sort=True):
+        at = (int(partition),)
+        if newest.containsKey(at):
+            rows = rows[rows["seq"] > newest.getValue(at)[0]]
+        if len(rows):
+            newest.updateValue(at, (int(rows["seq"].iloc[-1]),))
+            kept.append(rows)
+    return pd.concat(kept, ignore_index=True) if kept else batch.iloc[:0]
 
 
 # --- daily click cap ---------------------------------------------------------------
@@ -60,10 +69,10 @@ def _fresh(batch: pd.DataFrame, state, field: int = 0) -> pd.DataFrame:
 class ClickCapProcessor(StatefulProcessor):
     """Numbers a (province, ad) key's clicks per UTC day in arrival order and applies the cap.
 
-    State: a map from epoch day to that day's click count.  Days more than
-    ``retention_days`` before the newest day seen for the key are evicted,
-    which clears a day's counter once the day has passed while a late click
-    within the retention still counts on its own day.
+    State: a map from epoch day to that day's click count and the day on which
+    its last click arrived.  A counter that has received nothing for
+    ``retention_days`` is evicted.  The clock is the machine's: a date taken
+    from a click could be wrong and would clear the counters of other days.
     """
 
     def __init__(self, threshold: int, retention_days: int):
@@ -71,23 +80,21 @@ class ClickCapProcessor(StatefulProcessor):
         self.retention_days = retention_days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "day long", "n long")
-        self.last_seq = handle.getValueState("last_seq", "seq long")
+        self.counts = handle.getMapState("counts", "day long", "n long, arrived long")
+        self.newest = handle.getMapState("newest", "partition long", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_concat(rows), self.last_seq)
+        batch = _fresh(_concat(rows), self.newest)
         if batch.empty:
             return
         numbers = pd.Series(0, index=batch.index, dtype="int64")
+        today = int(time.time() // 86400)
         for day, idx in batch.groupby("day_index", sort=True).groups.items():
             before = self.counts.getValue((int(day),))[0] if self.counts.containsKey((int(day),)) else 0
             numbers[idx] = before + pd.RangeIndex(1, len(idx) + 1).to_numpy()
-            self.counts.updateValue((int(day),), (int(before + len(idx)),))
-        self.last_seq.update((int(batch["seq"].iloc[-1]),))
-        newest = int(batch["day_index"].max())
-        for (day,) in list(self.counts.keys()):
-            if day < newest - self.retention_days:
-                self.counts.removeKey((day,))
+            self.counts.updateValue((int(day),), (int(before + len(idx)), today))
+        for day in [d[0] for d, (_, arrived) in self.counts.iterator() if arrived < today - self.retention_days]:
+            self.counts.removeKey((day,))
         status = pd.Series("blocked", index=batch.index)
         status[numbers < self.threshold] = "pass"
         status[numbers == self.threshold] = "alert"
@@ -152,9 +159,10 @@ class LoginFailureProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "seq long, ts_s long")
+        self.newest = handle.getMapState("newest", "partition long", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_concat(rows), self.last, field=0)
+        batch = _fresh(_concat(rows), self.newest)
         if batch.empty:
             return
         prev_seq = batch["seq"].shift(1)
@@ -253,10 +261,11 @@ def rising_alarm_stream(readings: DataFrame, horizon_s: int = 5, delay: str = "0
 
     Readings behind the watermark (largest time seen minus ``delay``) are
     dropped before they reach the processor; the others are processed in
-    ``(ts_s, seq)`` order per sensor.
+    ``(ts_s, seq)`` order per sensor.  The watermark stays a millisecond behind
+    ``delay``, since a reading exactly at it would be dropped too.
     """
     use_rocksdb_state(readings.sparkSession)
-    ev = readings.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay)
+    ev = readings.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", f"{delay} 1 millisecond")
     ev = ev.select("seq", "sensor_id", "ts_s", "height", "ts").dropDuplicates(["seq", "ts"])
     return ev.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=RisingAlarmProcessor(horizon_s),
@@ -266,15 +275,14 @@ def rising_alarm_stream(readings: DataFrame, horizon_s: int = 5, delay: str = "0
     )
 
 
-def ad_clicks_capped_stream(ad_clicks: DataFrame, threshold: int = 100, delay: str = "1 millisecond") -> DataFrame:
+def ad_clicks_capped_stream(statuses: DataFrame, delay: str = "1 millisecond") -> DataFrame:
     """Sliding-hour counts per province and ad of the clicks the daily cap passes.
 
-    The cap processor numbers every click (late ones included) and passes its
-    output, with the event-time watermark, to the sliding-window processor,
-    which leaves out clicks behind the watermark.
+    ``statuses`` streams the table that a click-cap job writes.  The cap emits
+    late clicks too, which a chained windowed step must not receive; read from
+    the table they are left out like any late row.
     """
-    statuses = click_cap_stream(ad_clicks, threshold, delay=delay)
-    passed = statuses.where(F.col("status") == "pass").select("ts", "province", "ad_id")
+    passed = statuses.where(F.col("status") == "pass").select("ts", "province", "ad_id").withWatermark("ts", f"1 hour {delay}")
     return sliding_counts_by_state(passed, ["province", "ad_id"], ["string", "long"], 3600, 5, "clicks")
 
 
@@ -403,13 +411,12 @@ class CountWindowProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", "n long")
         self.tail = handle.getListState("tail", "seq long, v long")
-        self.last_seq = handle.getValueState("last_seq", "seq long")
+        self.newest = handle.getMapState("newest", "partition long", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_concat(rows), self.last_seq)
+        batch = _fresh(_concat(rows), self.newest)
         if batch.empty:
             return
-        self.last_seq.update((int(batch["seq"].iloc[-1]),))
         seen = self.seen.get()[0] if self.seen.exists() else 0
         history = [tuple(t) for t in self.tail.get()] if self.tail.exists() else []
         values = history + list(zip(batch["seq"].astype("int64"), batch[self.value_col].astype("int64")))
