@@ -31,7 +31,7 @@ def allowed_edits(term: str) -> int:
 class LexiconAutomaton:
     """Finds the term within its allowed edits of a word: ``match(word)`` is ``(term number, edits)`` or None."""
 
-    def __init__(self, terms: list[str], limit: int = 200_000):
+    def __init__(self, terms: list[str], limit: int = 50_000):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.reach = [0]  # most edits that any term below a node allows
@@ -168,7 +168,8 @@ def fit_toxicity(rows: DataFrame, per_class: int = 2500) -> ToxicityModel | None
     if not 0 < y.sum() < len(y):
         return None
     model = ToxicityModel(learn_terms(sample))
-    found = model.matcher()([t for t, _ in sample])
+    hits = model.matcher()
+    found = [h for text, _ in sample for h in hits([text])]
     around = {0: Counter(), 1: Counter()}
     for hits, c in zip(found, y):
         around[int(c)].update(w for _, _, near, _ in hits for w in near)
