@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.hashing import mix, prefix_sums, span_hashes, window_hashes, word_hashes, word_spans
-from eventlens.llm.repeats import Scan, cut_out, repeated_spans
+from eventlens.llm.repeats import Scan, cut_out, places, repeated_spans
 
 _PLACE_BITS = np.uint64(28)
 
@@ -97,13 +97,24 @@ def _runs(width: int):
     return runs
 
 
-def _windows(width: int):
-    def windows(data, starts, counts):
+def _pack(width: int):
+    def pack(data, starts, counts):
+        """The hashes of each run's windows; as only those of one anchor are compared, 48 bits tell them apart."""
         a, b, _ = word_spans(data, np.array([0, len(data)]))
         hashes = window_hashes(prefix_sums(word_hashes(data, a, b)), width)
-        return hashes[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        run, place = places(counts)
+        short = hashes[starts[run] + place].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        edges = np.concatenate([[0], np.cumsum(counts)])
+        return [short[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
 
-    return windows
+    return pack
+
+
+def _compare(keys, packed):
+    run, place = places(np.array([len(x) // 6 for x in packed], dtype=np.int64))
+    raw = np.zeros((len(run), 8), dtype=np.uint8)
+    raw[:, :6] = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, 6)
+    return run, place, mix(raw.reshape(-1).view("<u8")) ^ mix(keys.view(np.uint64))[run]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = 35, keep_first: bool = False) -> DataFrame:
@@ -117,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     are copies of each other; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    spans = repeated_spans(texts, Scan(window_words, _runs(window_words), _windows(window_words)), keep_first)
+    spans = repeated_spans(texts, Scan(window_words, _runs(window_words), _pack(window_words), _compare), keep_first)
 
     def result(text, found):
         data = np.frombuffer(text, dtype=np.uint8)

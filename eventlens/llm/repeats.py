@@ -35,13 +35,17 @@ class Scan:
     """How a kind of text is read: in words, or in bytes.
 
     ``runs(data, offsets)`` gives row, anchor hash, content hash, start and
-    number of windows of every run.  ``windows(data, starts, counts)`` gives the
-    window hashes of some runs of one text.
+    number of windows of every run.  ``pack(data, starts, counts)`` gives what
+    is needed of some runs of one text to compare their windows.
+    ``compare(keys, packed)`` takes such runs with their anchors and gives run,
+    place in the run and content number of each window; equal windows have equal
+    numbers, and windows that cannot repeat may be left out.
     """
 
     width: int
     runs: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
-    windows: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    pack: Callable[[np.ndarray, np.ndarray, np.ndarray], list[bytes]]
+    compare: Callable[[np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
@@ -71,11 +75,8 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
 
     def settle(runs):
         """Mark the runs that repeat here, and deal out one of each by its anchor."""
-        runs = runs[np.lexsort((runs["start"], runs["doc"], runs["same"], runs["key"]))]
-        lead = _changes(runs["key"], runs["same"])
-        again = ~lead if keep_first else ~(lead & np.append(lead[1:], True))
-        gone = _merged(_spans(runs[again]))
-        runs = runs[lead]
+        runs, again = _kinds(runs)
+        gone = _merged(_spans(again))
         part = (runs["key"] % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         runs, edges = runs[order], np.searchsorted(part[order], np.arange(parts + 1))
@@ -84,22 +85,22 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
         return pa.record_batch([pa.array(range(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "runs", "gone"])
 
     def meet(batches):
-        """Settle anchors whose runs are all equal; pass on all runs of the others with their key."""
+        """Settle the runs that repeat; pass on one of each kind, with its key, where an anchor has several kinds."""
         tables = [b for b in batches]
         runs = np.concatenate([np.zeros(0, dtype=_RUN), *(_unpacked(x, _RUN) for b in tables for x in b.column(1).to_pylist())])
         gone = np.concatenate([np.zeros(0, dtype=_SPAN), *(_unpacked(x, _SPAN) for b in tables for x in b.column(2).to_pylist())])
-        runs = runs[np.lexsort((runs["start"], runs["doc"], runs["same"], runs["key"]))]
-        first = np.flatnonzero(_changes(runs["key"]))
-        count = np.diff(np.append(first, len(runs)))
-        kinds = np.add.reduceat(_changes(runs["key"], runs["same"]).astype(int), first) if len(runs) else count
-        mixed = np.repeat(kinds > 1, count)
-        equal = np.repeat((kinds == 1) & (count > 1), count)
-        if keep_first:
-            equal[first] = False
-        yield _found(np.concatenate([gone, _spans(runs[equal])]))
-        runs = runs[mixed]
+        runs, again = _kinds(runs)
+        yield _found(np.concatenate([gone, _spans(again)]))
+        fresh = _changes(runs["key"])
+        runs = runs[~(fresh & np.append(fresh[1:], True))]
         yield _found(_spans(runs), runs["key"].view(np.int64), runs["windows"])
 
+    def _kinds(runs):
+        """The first run of each kind, and the runs whose windows all repeat."""
+        runs = runs[np.lexsort((runs["start"], runs["doc"], runs["same"], runs["key"]))]
+        lead = _changes(runs["key"], runs["same"])
+        return runs[lead], runs[~lead if keep_first else ~(lead & np.append(lead[1:], True))]
+
     def _spans(runs):
         out = np.empty(len(runs), dtype=_SPAN)
         out["doc"], out["start"], out["end"] = runs["doc"], runs["start"], runs["start"] + runs["windows"] + width - 1
@@ -108,49 +109,42 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
     found = written(docs.mapInArrow(find, "part int, runs binary, gone binary").repartition(parts, "part").mapInArrow(meet, _FOUND), "runs")
 
     def open_up(batches):
-        """Hashes of all windows in the runs that are still open, dealt out by anchor."""
+        """What is needed to compare the runs that are still open, dealt out by anchor."""
         reader = zstandard.ZstdDecompressor()
         for batch in batches:
-            docs_, keys, rows = [], [], []
+            docs_, keys, starts, windows = [], [], [], []
             for doc, packed, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 runs = runs.values
                 start, count = runs.field("start").to_numpy(), runs.field("windows").to_numpy()
-                hashes = scan.windows(np.frombuffer(reader.decompress(packed), dtype=np.uint8), start, count)
-                edges = np.concatenate([[0], np.cumsum(count)])
+                windows += scan.pack(np.frombuffer(reader.decompress(packed), dtype=np.uint8), start, count)
                 keys += runs.field("key").to_pylist()
+                starts += start.tolist()
                 docs_ += [doc] * len(start)
-                # Only windows of one anchor are compared, so 48 bits tell them apart.
-                short = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-                rows += [(int(s), short[a:b].tobytes()) for s, a, b in zip(start, edges[:-1], edges[1:])]
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(docs_, pa.int64()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["key", "doc_id", "start", "windows"])
+            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(docs_, pa.int64()), pa.array(starts, pa.int64()), pa.array(windows, pa.binary())], names=["key", "doc_id", "start", "windows"])
 
     def compare(batches):
-        """Windows that occur twice; reads its rows sorted by anchor and holds a million windows or one anchor."""
+        """Windows that occur twice; reads its rows sorted by anchor and holds a megabyte of runs or one anchor."""
         held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.column(3).nbytes
-            if size > 32 << 20:
-                table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                keys = table.column(0).to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))
-                if cut:
-                    yield twice(table.slice(0, cut))
-                held = [table.slice(cut)]
-                size = held[0].column(3).nbytes
+            for at in range(0, len(batch), 2000):
+                held.append(batch.slice(at, 2000))
+                size += held[-1].column(3).nbytes
+                if size > 1 << 20:
+                    table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                    keys = table.column(0).to_numpy()
+                    cut = int(np.searchsorted(keys, keys[-1]))
+                    if cut:
+                        yield twice(table.slice(0, cut))
+                    held = [table.slice(cut)]
+                    size = held[0].column(3).nbytes
         if held:
             yield twice(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
     def twice(rows):
-        data = rows.column(3)
-        count = np.array([len(x) // 6 for x in data.to_pylist()], dtype=np.int64)
-        raw = np.zeros((int(count.sum()), 8), dtype=np.uint8)
-        raw[:, :6] = np.frombuffer(b"".join(data.to_pylist()), dtype=np.uint8).reshape(-1, 6)
-        hashes, owner = raw.reshape(-1).view("<u8"), np.repeat(np.arange(len(rows)), count)
-        keys, doc = rows.column(0).to_numpy()[owner], rows.column(1).to_numpy()[owner]
-        start = rows.column(2).to_numpy()[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        order = np.lexsort((start, doc, hashes, keys))
-        lead = _changes(keys[order], hashes[order])
+        run, place, kind = scan.compare(rows.column(0).to_numpy(), rows.column(3).to_pylist())
+        doc, start = rows.column(1).to_numpy()[run], rows.column(2).to_numpy()[run] + place
+        order = np.lexsort((start, doc, kind))
+        lead = _changes(kind[order])
         again = order[~lead if keep_first else ~(lead & np.append(lead[1:], True))]
         out = np.empty(len(again), dtype=_SPAN)
         out["doc"], out["start"], out["end"] = doc[again], start[again], start[again] + width
@@ -201,6 +195,11 @@ def cut_out(docs: DataFrame, spans: DataFrame, result: Callable[[bytes, np.ndarr
     return packed_texts(docs).join(spans, "doc_id", "left").mapInArrow(cut, f"doc_id long, {schema}")
 
 
+def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and place of every item, for owners that have so many items."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """True where a sorted row differs from the one before in any of the columns."""
     out = np.ones(len(columns[0]), dtype=bool)
