@@ -15,7 +15,10 @@ def labelled_sample(rows: DataFrame, per_class: int) -> list[tuple[str, object]]
     """
     known = rows.where("class IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("class").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "class").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id").distinct()
+    # The least hashes lie in a share of the range that shrinks as a class grows, so only a bounded number of ids is ranked.
+    sizes = known.groupBy("class").agg(F.count("*").alias("n"))
+    low = known.select("doc_id", "class").join(F.broadcast(sizes), "class").where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n") <= 4 * per_class)
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id").distinct()
     picked = known.join(F.broadcast(chosen), "doc_id").select("text", "class", "doc_id").collect()
     return [(r["text"], r["class"]) for r in sorted(picked, key=lambda r: (r["doc_id"], r["text"]))]
 
