@@ -3,7 +3,9 @@
 Sets that overlap enough must share a token among the first few of each, under
 any order of all tokens.  The first order puts rare shingles first and yields
 the candidates; the second is independent, and a pair stays a candidate only
-if its prefixes meet under that one too.  Survivors are verified on whole sets.
+if its prefixes meet under that one too.  A few bits per member then show that
+most of the remaining pairs differ too much, and survivors are verified on whole
+sets.
 
 Large groups of near copies never expand into all their pairs.  Identical sets
 are one node.  Each shared token first links its members to the most ordinary
@@ -13,13 +15,17 @@ the rest.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.hashing import mix, prefix_sums, span_hashes, text_slices, window_hashes, word_hashes, word_spans
-from eventlens.llm.tables import components, hashed_counts, written
+from eventlens.llm.repeats import packed_texts
+from eventlens.llm.tables import components, hashed_counts, only, written
 
 _SIGNED = np.int64
 
@@ -66,22 +72,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return usual, s[np.lexsort((m, seen))[:prefix]].view(_SIGNED), s[np.lexsort((mix(m), np.log2(seen + 1.0).astype(np.int8)))[:prefix]].view(_SIGNED)
 
     def sign(batches):
+        """Each set's size, name and prefixes; of the copies that one task meets, only the first carries prefixes."""
+        met = set()
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = list(shingle_sets(data, offsets, shingle_words))
-                ordered = [orders(s) for s in sets]
+                names = [_node(s) for s in sets]
+                fresh = [len(s) > 0 and not (name in met or met.add(name)) for s, name in zip(sets, names)]
+                ordered = [orders(s) if new else None for s, new in zip(sets, fresh)]
                 yield pa.record_batch(
                     {
                         "doc_id": rows.column(0),
                         "n": pa.array([len(s) for s in sets], pa.int32()),
-                        "node": pa.array([_node(s) for s in sets], pa.int64()),
-                        "usual": pa.array([o[0] for o in ordered], pa.float32()),
-                        "rare": _lists([o[1] for o in ordered]),
+                        "node": pa.array(names, pa.int64()),
+                        "usual": pa.array([o and o[0] for o in ordered], pa.float32()),
+                        "rare": pa.array([o and o[1] for o in ordered], pa.list_(pa.int64())),
+                        "other": pa.array([o and o[2].astype(np.int32) for o in ordered], pa.list_(pa.int32())),
+                        "parity": pa.array([_parity(s) if new else None for s, new in zip(sets, fresh)], pa.binary()),
                     }
                 )
 
-    signed = written(texts.mapInArrow(sign, "doc_id long, n int, node long, usual float, rare array<long>"), "signatures")
-    index = signed.where("n > 0").select("node", "n", "usual", F.posexplode("rare").alias("place", "token"))
+    signed = written(texts.mapInArrow(sign, "doc_id long, n int, node long, usual float, rare array<long>, other array<int>, parity binary"), "signatures")
+    index = signed.where("rare IS NOT NULL").select("node", "n", "usual", F.posexplode("rare").alias("place", "token"))
     shared = index.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
     members = written(index.join(shared, "token").distinct(), "members")
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -95,31 +107,42 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .distinct()
         )
 
+    def both(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        """``pairs(a, b)`` with what is known of either node as ``x`` and ``y``."""
+        about = known.select("node", F.struct([c for c in known.columns if c != "node"]).alias("about"))
+        return pairs.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under the second order too and whose sets overlap enough."""
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("doc_id")
-        wanted = spark.sparkContext.broadcast(hashed_counts(ends, lambda batch: [_id_hashes(batch)]) > 0)
-
-        def to_sets(batches):
-            """Sets of the documents that the fixed-size filter lets pass; a few more than wanted do no harm."""
-            for batch in batches:
-                some = batch.filter(pa.array(wanted.value[(_id_hashes(batch) >> np.uint64(44)).astype(np.int64)]))
-                for _, data, offsets in text_slices(some, "text"):
-                    sets = list(shingle_sets(data, offsets, shingle_words))
-                    yield pa.record_batch({"node": pa.array([_node(s) for s in sets], pa.int64()), "other": _lists([orders(s)[2] for s in sets]), "shingles": _lists([s.view(_SIGNED) for s in sets])})
+        profiles = only(signed.where("rare IS NOT NULL").select("node", "n", "other", "parity"), _ends(pairs)).dropDuplicates(["node"])
+        close = both(pairs, profiles).where(F.arrays_overlap("x.other", "y.other")).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total"), "x.parity", F.col("y.parity").alias("parity_y"))
+        close = written(close.mapInArrow(not_too_different, "a long, b long"), "close")
+        wanted = written(_ends(close).join(nodes, "node"), "wanted")
+        packed = packed_texts(only(texts, wanted.select("doc_id"))).join(wanted, "doc_id").select("node", "packed")
+        return both(close, packed).select("a", "b", "x.packed", F.col("y.packed").alias("packed_y")).mapInArrow(alike, "a long, b long").distinct()
+
+    def not_too_different(batches):
+        for batch in batches:
+            keep = [(100 + t) * _least_difference(x, y) <= (100 - t) * total for total, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-        sets = written(texts.mapInArrow(to_sets, "node long, other array<long>, shingles array<long>"), "sets")
+    def alike(batches):
+        """Compare whole sets, made anew from the texts; a text under a repeated id that has another set is passed over."""
+        reader = zstandard.ZstdDecompressor()
 
-        def both(pairs: DataFrame, column: str) -> DataFrame:
-            return pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col(column).alias("y")), "b")
+        @lru_cache(maxsize=32)
+        def set_of(packed):
+            data = np.frombuffer(reader.decompress(packed), dtype=np.uint8)
+            found = next(shingle_sets(data, np.array([0, len(data)]), shingle_words))
+            return _node(found), found
 
-        close = both(pairs, "other").where(F.arrays_overlap("x", "y")).select("a", "b").distinct()
-        return (
-            both(close, "shingles")
-            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("both"))
-            .where(f"100 * both >= {t} * (total - both)")
-            .select("a", "b")
-        )
+        for batch in batches:
+            keep = []
+            for a, b, x, y in zip(*(c for c in batch.columns)):
+                (node_x, x), (node_y, y) = set_of(x.as_py()), set_of(y.as_py())
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append((node_x, node_y) == (a.as_py(), b.as_py()) and 100 * shared >= t * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     leaders = members.groupBy("token").agg(F.max(F.struct("usual", "node", "n", "place")).alias("m")).select("token", "m.node", "m.n", "m.place")
     links = written(verified(written(candidates(leaders, members, "l.node <> r.node"), "pairs")), "links")
@@ -147,11 +170,19 @@ def _node(s: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(mix(s) + np.uint64(len(s)))).astype(_SIGNED)) if len(s) else 0
 
 
-def _id_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    return mix(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _parity(s: np.ndarray) -> bytes:
+    """For each of at least twice as many bits as the set has members: does an odd number of members fall on it?"""
+    bits = 1 << max(6, int(2 * len(s) - 1).bit_length())
+    return np.packbits(np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.zeros(len(arrays) + 1, dtype=np.int32)
-    np.cumsum([len(a) for a in arrays], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, dtype=_SIGNED), pa.int64()))
+def _least_difference(x: bytes, y: bytes) -> int:
+    """How many members at least are in only one of two sets: common ones cancel out in the parities."""
+    a, b, bits = int.from_bytes(x, "little"), int.from_bytes(y, "little"), 8 * min(len(x), len(y))
+    while (a | b) >> bits:
+        a, b = (v >> bits ^ v & (1 << bits) - 1 for v in (a, b))
+    return (a ^ b).bit_count()

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.hashing import mix
 from eventlens.session import checkpoint_root
 
 
@@ -61,6 +62,25 @@ def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
     return total.reshape(-1)
 
 
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose first column is not in ``keys``, to move less through a later join.
+
+    The filter has a fixed size, so it lets some others pass; it never drops a
+    row that is wanted.  Both first columns are long.
+    """
+
+    def hashes(batch):
+        return mix(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+
+    wanted = rows.sparkSession.sparkContext.broadcast(hashed_counts(keys, lambda batch: [hashes(batch)]) > 0)
+
+    def passing(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value[(hashes(batch) >> np.uint64(44)).astype(np.int64)]))
+
+    return rows.mapInArrow(passing, rows.schema)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links(a, b)``: one row ``(node, component)`` per node that has a link.
 
