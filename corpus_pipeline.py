@@ -6,17 +6,29 @@ Each stage takes the rows that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm import decontamination, language, near_duplicates, packing, repeated_passages
 from eventlens.llm.tables import written
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row per document, under an id that no other has; the later stages find rows by id.
+
+    A text that occurs again under its id is the same document.  Of different
+    texts under one id the first keeps it, and the others get ids made from
+    the id and the text.
+    """
+    order = Window.partitionBy("doc_id").orderBy("text")
+    new_id = F.when(F.row_number().over(order) > 1, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return docs.dropDuplicates(["doc_id", "text"]).withColumn("doc_id", new_id)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without recognisable language, by a model of the languages that the corpus names."""
     model = language.fit_languages(docs.select("doc_id", "text", F.col("lang").alias("class")))
-    return language.keep_known_languages(docs, model)
+    return with_own_ids(language.keep_known_languages(docs, model))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

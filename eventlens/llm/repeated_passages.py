@@ -125,7 +125,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     original text without the removed words.  With ``keep_first`` the first
     copy of each window, by id and place, stays.  Words are split at ASCII white
     space and compared as they are.  Null texts count as empty; repeated rows
-    are copies of each other; other columns are ignored.
+    are copies of each other, but one document with ``keep_first``; other
+    columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     spans = repeated_spans(texts, Scan(window_words, _runs(window_words), _pack(window_words), _compare), keep_first)

@@ -52,7 +52,8 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
     """``doc_id, spans``: what repeated windows of ``docs(doc_id, text)`` cover, as ``[start, end)`` pairs.
 
     With ``keep_first`` the first copy of a window, by document and place, is
-    left out.  Spans may overlap.
+    left out; rows that share an id are one document then, whose windows are no
+    repeats of themselves.  Spans may overlap.
     """
     spark, width = docs.sparkSession, scan.width
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +100,14 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
         """The first run of each kind, and the runs whose windows all repeat."""
         runs = runs[np.lexsort((runs["start"], runs["doc"], runs["same"], runs["key"]))]
         lead = _changes(runs["key"], runs["same"])
-        return runs[lead], runs[~lead if keep_first else ~(lead & np.append(lead[1:], True))]
+        return runs[lead], runs[_again(lead, runs["doc"], runs["start"])]
+
+    def _again(lead, doc, start):
+        """Which of some sorted entries are repeats; ``lead`` marks the first of each kind."""
+        if not keep_first:
+            return ~(lead & np.append(lead[1:], True))
+        first = np.flatnonzero(lead)[np.cumsum(lead) - 1]
+        return (doc != doc[first]) | (start != start[first])
 
     def _spans(runs):
         out = np.empty(len(runs), dtype=_SPAN)
@@ -144,8 +152,7 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
         run, place, kind = scan.compare(rows.column(0).to_numpy(), rows.column(3).to_pylist())
         doc, start = rows.column(1).to_numpy()[run], rows.column(2).to_numpy()[run] + place
         order = np.lexsort((start, doc, kind))
-        lead = _changes(kind[order])
-        again = order[~lead if keep_first else ~(lead & np.append(lead[1:], True))]
+        again = order[_again(_changes(kind[order]), doc[order], start[order])]
         out = np.empty(len(again), dtype=_SPAN)
         out["doc"], out["start"], out["end"] = doc[again], start[again], start[again] + width
         return _found(_merged(out))

@@ -60,6 +60,15 @@ def test_repeated_strings_equal_all_strings(docs):
     assert {tuple(r) for r in got.collect()} == brute_force.repeated_bytes(texts(), 100)
 
 
+def test_a_row_that_occurs_twice_does_not_repeat_itself(spark):
+    once = [(1, prose(2, 50) + " " + BASE[:400]), (2, BASE), (3, prose(5, 60))]
+    table = spark.createDataFrame([*once, *once], "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in repeated_strings.remove_repeated_strings(table, width=100).collect()]
+    assert len(got) == 6 and set(got) == brute_force.repeated_bytes(once, 100)
+    kept = {(r["doc_id"], r["n_removed"]) for r in repeated_passages.remove_repeated_passages(table, keep_first=True).collect()}
+    assert {i for i, n in kept if n == 0} == {1, 3} and len(kept) == 3
+
+
 def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
