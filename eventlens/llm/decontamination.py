@@ -2,9 +2,9 @@
 
 Texts are read as templates: numbers, units and names become typed
 placeholders.  Windows of template words are joined by hash, and a run of
-windows with one alignment counts as a leak if the values in the placeholders
-correspond one to one: the same value of the question always meets the same
-value in the document.
+windows with one alignment counts as a leak if the same value of the question
+always meets the same value in the document.  Different values may become equal
+when they are drawn anew.
 """
 
 from __future__ import annotations
@@ -105,9 +105,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .groupBy("doc_id", "item_id", "shift")
         .agg(F.countDistinct("place").alias("n"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     )
-    one_to_one = (F.size(F.array_distinct("pairs.b")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
+    consistent = F.size(F.array_distinct("pairs.b")) == F.size("pairs")
     return (
-        matched.where(one_to_one)
+        matched.where(consistent)
         .join(sizes, "item_id")
         .where(F.col("n") >= coverage * F.col("windows"))
         .groupBy("doc_id", "item_id")

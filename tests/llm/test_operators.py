@@ -126,6 +126,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in got.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def leaks(spark, item: str, *versions: str) -> set[int]:
+    """Which of some versions of a benchmark item are found inside longer texts."""
+    table = spark.createDataFrame([(i, f"{prose(7, 30)}. {t} {prose(8, 30)}") for i, t in enumerate(versions)], "doc_id long, text string")
+    return {r["doc_id"] for r in decontamination.find_leaks(table, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_different_values_of_an_item_may_become_equal(spark):
+    item = "a basket holds 3 apples and 5 pears so how many pieces of fruit does the basket hold"
+    assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0}
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None)], "page_id long, url string, html string")
     index = archives.write_archives(archives.plan_records(pages), f"file://{tmp_path}", frame_bytes=1500)
