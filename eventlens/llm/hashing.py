@@ -58,6 +58,13 @@ def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * _power(_INVERSE, len(sums))[:n] + np.uint64(width)) if n > 0 else sums[:0]
 
 
+def gapped_hashes(sums: np.ndarray, width: int, gap: int) -> np.ndarray:
+    """Hash of every window of ``width + 1`` values without the one at ``gap``, as if that did not stand there."""
+    n = max(0, len(sums) - width - 1)
+    rest = (sums[width + 1 :] - sums[gap + 1 : gap + 1 + n]) * np.uint64(_INVERSE)
+    return mix((sums[gap : gap + n] - sums[:n] + rest) * _power(_INVERSE, len(sums))[:n] + np.uint64(width))
+
+
 def sliding_min(a: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` neighbours, by doubling."""
     m, s = a, 1

@@ -137,6 +137,17 @@ def test_different_values_of_an_item_may_become_equal(spark):
     assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0}
 
 
+def test_an_item_is_found_with_a_word_more_less_or_changed(spark):
+    words = "a baker fills twelve trays each morning and sells half of them before noon how many".split()
+    versions = [" ".join(words[:k] + new + words[k + gone :]) for k in range(5, 12) for new, gone in ((["fresh"], 0), ([], 1), (["fresh"], 1))]
+    assert leaks(spark, " ".join(words), *versions) == set(range(21))
+
+
+def test_names_of_several_words_stand_for_one(spark):
+    item = "yesterday our neighbour Anna drove from Boston to see what Anna had left there and met nobody"
+    assert leaks(spark, item, item.replace("Anna", "Mary Ann").replace("Boston", "New York")) == {0}
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None)], "page_id long, url string, html string")
     index = archives.write_archives(archives.plan_records(pages), f"file://{tmp_path}", frame_bytes=1500)
