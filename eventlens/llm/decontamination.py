@@ -6,6 +6,9 @@ left out, since a copy may have a word more, less or changed.  Windows at
 nearby alignments count together as a leak if the same value of the question
 always meets the same value in the document.  Different values may become equal
 when they are drawn anew.
+
+A capital that opens a sentence may be a name or not, so texts are read twice:
+with such words as they are, and as names.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from eventlens.llm.words import WordMemory
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ml l litre litres liter liters s sec second seconds min minute minutes h hour hours day days week weeks month months year years mph kmh percent % $ € £ dollar dollars euro euros cent cents pound pounds".split())
 _NUMBER, _UNIT, _CAPITAL, _STOPS, _EMPTY, _MARKED = 1, 2, 4, 8, 16, 32
 _PLACEHOLDERS = mix(np.array([101, 102, 103], dtype=np.uint64))
+_READINGS = mix(np.arange(201, 203, dtype=np.uint64))
 
 
 def _describe(word: str) -> tuple[int, int]:
@@ -41,10 +45,11 @@ def _describe(word: str) -> tuple[int, int]:
 
 
 def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None) -> DataFrame:
-    """``id, place, word, window, slots`` for windows of ``width`` template words of ``docs(id, text)``.
+    """``id, reading, place, word, window, slots`` for windows of ``width`` template words of ``docs(id, text)``.
 
     Windows stand there as they are, and with one more literal word that is left
-    out.  At least half of a window's words must be literal.  ``place`` counts
+    out.  At least half of a window's words must be literal.  ``reading`` is 1
+    where capitals that open a sentence are names, else 0.  ``place`` counts
     template words and ``word`` words of the text; ``slots`` holds the values
     behind the placeholders in order.  ``keep`` is a fixed-size filter made by
     ``_filter``: windows that are not in it are left out.
@@ -60,7 +65,6 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
                 described = memory.values_of(data, starts, ends, lambda a, b: np.array([_describe(raw[x:y].decode()) for x, y in zip(a.tolist(), b.tolist())], dtype=np.uint64))
                 owner = np.repeat(np.arange(len(rows)), np.diff(first))
                 kind = described[:, 1]
-                # A capital after a full stop or at the start says nothing about names.
                 opens = np.ones(len(kind), dtype=bool)
                 opens[1:] = (kind[:-1] & _STOPS > 0) | (owner[1:] != owner[:-1])
                 real = np.flatnonzero(kind & _EMPTY == 0)
@@ -70,10 +74,12 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
                 # Whether a mark, a line or a text ends between a word and the one before.
                 apart = np.ones(len(real), dtype=bool)
                 apart[1:] = (kind[real[:-1]] & _MARKED > 0) | (np.diff(real) > 1) | (owner[real[1:]] != owner[real[:-1]]) | (np.diff(lines[starts[real]]) > 0)
-                slot = np.select([kind & _NUMBER > 0, kind & _UNIT > 0, (kind & _CAPITAL > 0) & ~opens], [1, 2, 3], 0)[real]
-                yield from windows_of(rows, raw, starts[real], ends[real], owner[real], described[real, 0], slot, apart)
+                capital = kind & _CAPITAL > 0
+                for reading, names in enumerate((capital & ~opens, capital)):
+                    slot = np.select([kind & _NUMBER > 0, kind & _UNIT > 0, names], [1, 2, 3], 0)[real]
+                    yield from windows_of(rows, raw, starts[real], ends[real], owner[real], described[real, 0], slot, apart, reading)
 
-    def windows_of(rows, raw, starts, ends, owner, words, slot, apart):
+    def windows_of(rows, raw, starts, ends, owner, words, slot, apart, reading):
         # Names that follow each other are one name.
         head = np.flatnonzero(np.append(True, (slot[1:] != 3) | (slot[:-1] != 3) | apart[1:]))
         word = head - np.searchsorted(owner, owner[head])
@@ -84,7 +90,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
         begins = np.searchsorted(owner, np.arange(len(rows)))
         for gap in range(width):
             span = width + (gap > 0)
-            windows = gapped_hashes(sums, width, gap) if gap else window_hashes(sums, width)
+            windows = (gapped_hashes(sums, width, gap) if gap else window_hashes(sums, width)) ^ _READINGS[reading]
             n = len(windows)
             if not n:
                 continue
@@ -101,6 +107,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
             yield pa.record_batch(
                 {
                     "id": rows.column(0).take(pa.array(owner[at])),
+                    "reading": pa.array(np.full(len(at), reading, dtype=np.int32)),
                     "place": pa.array((at - begins[owner[at]]).astype(np.int32)),
                     "word": pa.array(word[at].astype(np.int32)),
                     "window": pa.array(windows[at].view(np.int64)),
@@ -108,7 +115,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
                 }
             )
 
-    return docs.mapInArrow(cut, "id long, place int, word int, window long, slots array<string>")
+    return docs.mapInArrow(cut, "id long, reading int, place int, word int, window long, slots array<string>")
 
 
 def _parts(windows: np.ndarray) -> list[np.ndarray]:
@@ -152,19 +159,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     items = written(template_windows(benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text")), width), "items")
     found = template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")), width, _filter(items))
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("windows"), ((F.max("place") + width) / 2).cast("int").alias("reach"))
+    sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.countDistinct("place").alias("windows"), ((F.max("place") + width) / 2).cast("int").alias("reach"))
     alignments = (
         found.alias("d")
         .join(items.alias("b"), F.expr("d.window = b.window AND size(d.slots) = size(b.slots)"))
-        .select(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), F.expr("d.place - b.place AS shift"), F.expr("d.word - b.word AS start"), F.col("b.place").alias("place"), F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d")).alias("pairs"))
-        .groupBy("doc_id", "item_id", "shift")
+        .select(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), "b.reading", F.expr("d.place - b.place AS shift"), F.expr("d.word - b.word AS start"), F.col("b.place").alias("place"), F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d")).alias("pairs"))
+        .groupBy("doc_id", "item_id", "reading", "shift")
         .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"), F.min("start").alias("start"))
         .where(F.size(F.array_distinct("pairs.b")) == F.size("pairs"))
     )
     pairs = (
-        alignments.groupBy("doc_id", "item_id")
+        alignments.groupBy("doc_id", "item_id", "reading")
         .agg(F.collect_list(F.struct("shift", "places", "pairs", "start")).alias("parts"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "reading"])
         .where(F.size(F.array_distinct(F.flatten("parts.places"))) >= coverage * F.col("windows"))
         .select("doc_id", "item_id", "windows", "reach", "parts")
     )
@@ -178,4 +185,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     rows.append((doc, item, n / windows, not same, -start))
             yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int32()))], names=["doc_id", "item_id", "coverage", "reworded", "place"])
 
-    return pairs.mapInArrow(add_up, "doc_id long, item_id long, coverage double, reworded boolean, place int")
+    readings = pairs.mapInArrow(add_up, "doc_id long, item_id long, coverage double, reworded boolean, place int")
+    best = F.max(F.struct("coverage", (~F.col("reworded")).alias("same"), (-F.col("place")).alias("before"))).alias("best")
+    return readings.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.coverage", (~F.col("best.same")).alias("reworded"), (-F.col("best.before")).alias("place"))

@@ -148,6 +148,11 @@ def test_names_of_several_words_stand_for_one(spark):
     assert leaks(spark, item, item.replace("Anna", "Mary Ann").replace("Boston", "New York")) == {0}
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Tom has 5 apples. Anna has 3 more than Tom. Ben has twice as many as Anna. How many do they have together?"
+    assert leaks(spark, item, item.replace("Tom", "Jack").replace("Anna", "Lisa").replace("Ben", "Carl")) == {0}
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None)], "page_id long, url string, html string")
     index = archives.write_archives(archives.plan_records(pages), f"file://{tmp_path}", frame_bytes=1500)
