@@ -8,7 +8,8 @@ always meets the same value in the document.  Different values may become equal
 when they are drawn anew.
 
 A capital that opens a sentence may be a name or not, so texts are read twice:
-with such words as they are, and as names.
+with such words as they are, and as names.  Items that are too short for a
+window, or hold too few literal words, are looked up word by word as they are.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from eventlens.llm.words import WordMemory
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ml l litre litres liter liters s sec second seconds min minute minutes h hour hours day days week weeks month months year years mph kmh percent % $ € £ dollar dollars euro euros cent cents pound pounds".split())
 _NUMBER, _UNIT, _CAPITAL, _STOPS, _EMPTY, _MARKED = 1, 2, 4, 8, 16, 32
 _PLACEHOLDERS = mix(np.array([101, 102, 103], dtype=np.uint64))
-_READINGS = mix(np.arange(201, 203, dtype=np.uint64))
+_LITERAL = 2
+_READINGS = mix(np.arange(201, 204, dtype=np.uint64))
 
 
 def _describe(word: str) -> tuple[int, int]:
@@ -44,17 +46,19 @@ def _describe(word: str) -> tuple[int, int]:
     return int.from_bytes(low.encode("utf-8", "surrogatepass"), "little") % 0xFFFFFFFFFFFFFFC5, kind | stops
 
 
-def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None) -> DataFrame:
-    """``id, reading, place, word, window, slots`` for windows of ``width`` template words of ``docs(id, text)``.
+def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None, literal: list[int] | None = None) -> DataFrame:
+    """``id, reading, size, place, word, window, slots`` for windows of ``width`` template words of ``docs(id, text)``.
 
     Windows stand there as they are, and with one more literal word that is left
     out.  At least half of a window's words must be literal.  ``reading`` is 1
-    where capitals that open a sentence are names, else 0.  ``place`` counts
+    where capitals that open a sentence are names, else 0.  Texts without such a
+    window give windows of literal words (reading 2) of ``size`` ``width`` or the
+    whole text; with ``literal``, all texts give those of these sizes.  ``place`` counts
     template words and ``word`` words of the text; ``slots`` holds the values
     behind the placeholders in order.  ``keep`` is a fixed-size filter made by
     ``_filter``: windows that are not in it are left out.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(keep)
+    wanted, longest = docs.sparkSession.sparkContext.broadcast(keep), width
 
     def cut(batches):
         memory = WordMemory(2, dtype=np.uint64)
@@ -75,11 +79,20 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
                 apart = np.ones(len(real), dtype=bool)
                 apart[1:] = (kind[real[:-1]] & _MARKED > 0) | (np.diff(real) > 1) | (owner[real[1:]] != owner[real[:-1]]) | (np.diff(lines[starts[real]]) > 0)
                 capital = kind & _CAPITAL > 0
+                missing = np.ones(len(rows), dtype=bool)
                 for reading, names in enumerate((capital & ~opens, capital)):
                     slot = np.select([kind & _NUMBER > 0, kind & _UNIT > 0, names], [1, 2, 3], 0)[real]
-                    yield from windows_of(rows, raw, starts[real], ends[real], owner[real], described[real, 0], slot, apart, reading)
-
-    def windows_of(rows, raw, starts, ends, owner, words, slot, apart, reading):
+                    for owners, windows in windows_of(rows, raw, starts[real], ends[real], owner[real], described[real, 0], slot, apart, reading, width):
+                        missing[owners] &= reading == 0
+                        yield windows
+                own = np.minimum(np.bincount(owner[real], minlength=len(rows)), width)
+                for size in np.unique(own[missing & (own > 0)]).tolist() if literal is None else literal:
+                    here = missing & (own == size) if literal is None else np.ones(len(rows), dtype=bool)
+                    for _, windows in windows_of(rows, raw, starts[real], ends[real], owner[real], described[real, 0], np.zeros(len(real), dtype=int), apart, _LITERAL, size, here):
+                        yield windows
+
+    def windows_of(rows, raw, starts, ends, owner, words, slot, apart, reading, width, here=None):
+        """Numbers of the rows that have windows of one reading, and the windows."""
         # Names that follow each other are one name.
         head = np.flatnonzero(np.append(True, (slot[1:] != 3) | (slot[:-1] != 3) | apart[1:]))
         word = head - np.searchsorted(owner, owner[head])
@@ -88,7 +101,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
         sums = prefix_sums(np.where(slot > 0, _PLACEHOLDERS[slot - 1], mix(words[head])))
         filled = np.concatenate([[0], np.cumsum(slot > 0)])
         begins = np.searchsorted(owner, np.arange(len(rows)))
-        for gap in range(width):
+        for gap in range(width if reading != _LITERAL else 1):
             span = width + (gap > 0)
             windows = (gapped_hashes(sums, width, gap) if gap else window_hashes(sums, width)) ^ _READINGS[reading]
             n = len(windows)
@@ -97,17 +110,23 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
             good = (owner[:n] == owner[span - 1 :]) & (2 * (filled[span:] - filled[:n]) <= width)
             if gap:
                 good &= slot[gap : gap + n] == 0
+            if here is not None:
+                good &= here[owner[:n]]
             at = np.flatnonzero(good)
             if wanted.value is not None:
                 for part in _parts(windows):
                     at = at[wanted.value[(part[at] >> np.uint64(44)).astype(np.int64)]]
+            if reading == _LITERAL and wanted.value is not None and width < longest:
+                # The window is a whole item: once in a text is enough.
+                at = at[np.sort(np.unique(np.stack([owner[at].astype(np.uint64), windows[at]]), axis=1, return_index=True)[1])]
             if not len(at):
                 continue
             slots = [[" ".join(raw[starts[i] : ends[i]].decode().strip(".,;:!?\"'()").lower().split()) for i in range(a, a + span) if slot[i]] if filled[a + span] > filled[a] else [] for a in at.tolist()]
-            yield pa.record_batch(
+            yield owner[at], pa.record_batch(
                 {
                     "id": rows.column(0).take(pa.array(owner[at])),
                     "reading": pa.array(np.full(len(at), reading, dtype=np.int32)),
+                    "size": pa.array(np.full(len(at), width, dtype=np.int32)),
                     "place": pa.array((at - begins[owner[at]]).astype(np.int32)),
                     "word": pa.array(word[at].astype(np.int32)),
                     "window": pa.array(windows[at].view(np.int64)),
@@ -115,7 +134,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
                 }
             )
 
-    return docs.mapInArrow(cut, "id long, reading int, place int, word int, window long, slots array<string>")
+    return docs.mapInArrow(cut, "id long, reading int, size int, place int, word int, window long, slots array<string>")
 
 
 def _parts(windows: np.ndarray) -> list[np.ndarray]:
@@ -153,12 +172,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``doc_id, item_id, coverage, reworded, place`` for each pair in
     which alignments at most half an item apart cover at least ``coverage`` of
     the item's windows: whether any placeholder holds another value, and the
-    word at which the item would start.  Items of fewer than ``width`` words,
-    and null or empty texts on either side, match nothing; repeated rows count
-    once.
+    word at which the item would start.  Items of fewer than ``width`` words
+    or with mostly placeholders must stand there word for word.  Null or empty
+    texts on either side match nothing; repeated rows count once.
     """
     items = written(template_windows(benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text")), width), "items")
-    found = template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")), width, _filter(items))
+    literal = sorted(r["size"] for r in items.where(F.col("reading") == _LITERAL).select("size").distinct().collect())
+    found = template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")), width, _filter(items), literal)
     sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.countDistinct("place").alias("windows"), ((F.max("place") + width) / 2).cast("int").alias("reach"))
     alignments = (
         found.alias("d")

@@ -153,6 +153,11 @@ def test_names_that_open_sentences_may_change(spark):
     assert leaks(spark, item, item.replace("Tom", "Jack").replace("Anna", "Lisa").replace("Ben", "Carl")) == {0}
 
 
+@pytest.mark.parametrize("item", ["Who wrote Hamlet?", "Add 12 km 15 km 18 km 21 km 24 km 27 km"])
+def test_items_without_template_windows_are_found_word_for_word(spark, item):
+    assert leaks(spark, item, item, item.replace("Hamlet", "Faust").replace("1", "3").replace("2", "4")) == {0}
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None)], "page_id long, url string, html string")
     index = archives.write_archives(archives.plan_records(pages), f"file://{tmp_path}", frame_bytes=1500)
