@@ -29,7 +29,7 @@ from eventlens.llm.words import WordMemory
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ml l litre litres liter liters s sec second seconds min minute minutes h hour hours day days week weeks month months year years mph kmh percent % $ € £ dollar dollars euro euros cent cents pound pounds".split())
 _NUMBER, _UNIT, _CAPITAL, _STOPS, _EMPTY, _MARKED = 1, 2, 4, 8, 16, 32
 _PLACEHOLDERS = mix(np.array([101, 102, 103], dtype=np.uint64))
-_LITERAL = 2
+_LITERAL, _FILTER_BITS = 2, 22
 _READINGS = mix(np.arange(201, 204, dtype=np.uint64))
 
 
@@ -115,7 +115,7 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
             at = np.flatnonzero(good)
             if wanted.value is not None:
                 for part in _parts(windows):
-                    at = at[wanted.value[(part[at] >> np.uint64(44)).astype(np.int64)]]
+                    at = at[wanted.value[(part[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]]
             if reading == _LITERAL and wanted.value is not None and width < longest:
                 # The window is a whole item: once in a text is enough.
                 at = at[np.sort(np.unique(np.stack([owner[at].astype(np.uint64), windows[at]]), axis=1, return_index=True)[1])]
@@ -139,11 +139,11 @@ def template_windows(docs: DataFrame, width: int, keep: np.ndarray | None = None
 
 def _parts(windows: np.ndarray) -> list[np.ndarray]:
     """Three parts of each hash, moved to its top; a window is in the filter if all three are."""
-    return [windows, windows << np.uint64(20), windows << np.uint64(40)]
+    return [windows, windows << np.uint64(21), windows << np.uint64(42)]
 
 
 def _filter(items: DataFrame) -> np.ndarray:
-    return hashed_counts(items.select("window"), lambda b: _parts(b.column(0).to_numpy().view(np.uint64))) > 0
+    return hashed_counts(items.select("window"), lambda b: _parts(b.column(0).to_numpy().view(np.uint64)), _FILTER_BITS) > 0
 
 
 def _layouts(parts: list[dict], reach: int):
