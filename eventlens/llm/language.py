@@ -2,7 +2,7 @@
 
 Each language gives every piece of a fixed public vocabulary a probability.
 A word's probability is the sum over all ways to cut it into pieces, which a
-forward pass computes in one sweep over its letters; the same sweep run both
+forward pass computes in one sweep over its bytes; the same sweep run both
 ways gives the expected piece counts from which the probabilities are fitted.
 The sweeps run over many distinct words at once.
 """
@@ -18,68 +18,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.fitting import labelled_sample
-from eventlens.llm.hashing import text_slices
+from eventlens.llm.hashing import byte_values, text_slices
 from eventlens.llm.packing import BYTE_LETTERS
 from eventlens.llm.words import WordMemory, letter_words
 
-LONGEST_PIECE = 4
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def vocabulary_pieces(tokenizer_file: str) -> list[str]:
-    """Letter pieces of at most ``LONGEST_PIECE`` characters from a byte-level vocabulary file."""
+    """The pieces of a byte-level vocabulary file that lower-case words can hold, one character per byte."""
     byte_of = {c: b for b, c in BYTE_LETTERS.items()}
     with open(tokenizer_file, encoding="utf-8") as f:
         entries = json.load(f)["model"]["vocab"]
-    pieces = {bytes(byte_of.get(c, 0) for c in e.removesuffix("</w>")).decode(errors="ignore") for e in entries}
-    return [p for p in pieces if 0 < len(p) <= LONGEST_PIECE and p.isalpha() and max(p) < "￿"]
+    pieces = {bytes(byte_of.get(c, 0) for c in e.removesuffix("</w>")) for e in entries}
+    return sorted(p.decode("latin-1") for p in pieces if p and all(b >= 128 or 97 <= b <= 122 for b in p))
 
 
 class PieceModel:
-    """Piece probabilities of several languages, as one row per piece."""
+    """Piece probabilities of several languages, as one row per piece.
 
-    UNSEEN = 1e-7  # probability of a letter that is no piece
+    Words are read as UTF-8 bytes, and single bytes are pieces too, so words of
+    every script have probabilities.  These are kept in extended precision:
+    that of a long word can be below the range of a double.
+    """
+
+    UNSEEN = 1e-7  # probability of a byte that is no piece
 
     def __init__(self, languages: list[str], pieces: list[str]):
         self.languages = languages
-        self.keys = np.sort(np.array([int.from_bytes(p.encode("utf-16-be"), "big") for p in pieces], dtype=np.uint64))
-        # The last two rows stand for "no piece" and for a single unknown letter.
-        self.rows = np.full((len(pieces) + 2, len(languages)), 1 / max(1, len(pieces)))
-        self.rows[-2:] = [[0.0], [self.UNSEEN]]
-
-    def lay_out(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """Sort words by falling length; for each length of piece, the piece that ends at every letter."""
-        order = np.argsort(starts - ends, kind="stable")
-        starts, sizes = starts[order], (ends - starts)[order]
-        letters = np.zeros((int(sizes.max()), len(sizes)), dtype=np.uint64)
-        for i in range(len(letters)):
-            n = np.searchsorted(-sizes, -i, side="left")
-            letters[i, :n] = np.minimum(codes[starts[:n] + i], 0xFFFF)
-        found, key = [], np.zeros_like(letters)
-        for length in range(1, LONGEST_PIECE + 1):
-            key = letters.copy() if length == 1 else key
-            if length > 1:
-                key[length - 1 :] |= letters[: len(letters) - length + 1] << np.uint64(16 * (length - 1))
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            found.append(np.where(self.keys[at] == key, at, len(self.keys) + (length == 1)))
-        return order, found, sizes
-
-    def forward(self, found: list[np.ndarray], sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """``f[i]``: probability of the first ``i`` letters of each word, over all their segmentations."""
-        f = np.zeros((len(found[0]) + 1, len(sizes), rows.shape[1]))
+        self.longest = max(map(len, pieces), default=1)
+        keys = [sum(int(v) * pow(int(_BASE), k, 1 << 64) for k, v in enumerate(byte_values(np.frombuffer(p.encode("latin-1")[::-1], dtype=np.uint8)))) % (1 << 64) for p in pieces]
+        self.keys = np.sort(np.array(keys, dtype=np.uint64))
+        # The last row stands for a single unknown byte.
+        self.rows = np.full((len(pieces) + 1, len(languages)), 1 / max(1, len(pieces)))
+        self.rows[-1] = self.UNSEEN
+
+    def lay_out(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = 10_000):
+        """Words of similar length together: their numbers, sizes in bytes, and the pieces that end at every byte.
+
+        The pieces are listed by the byte after them, as length, words and rows.
+        """
+        order = np.argsort(ends - starts, kind="stable")
+        for which in (order[a : a + most] for a in range(0, len(order), most)):
+            counts = ends[which] - starts[which]
+            edges = np.concatenate([[0], np.cumsum(counts)])
+            letters = codes[np.repeat(starts[which] - edges[:-1], counts) + np.arange(edges[-1])].astype("<u4")
+            data = np.frombuffer(letters.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+            width = 1 + (letters >= 0x80).astype(np.int64) + (letters >= 0x800) + (letters >= 0x10000)
+            first = np.concatenate([[0], np.cumsum(width)])[edges]
+            sizes = np.diff(first)
+            word = np.repeat(np.arange(len(which)), sizes)
+            values = np.zeros((int(sizes.max()), len(which)), dtype=np.uint64)
+            values[np.arange(len(data)) - first[word], word] = byte_values(data)
+            inside = np.arange(len(values))[:, None] < sizes
+            found: list[list] = [[] for _ in range(len(values) + 1)]
+            key, power = np.zeros_like(values), 1
+            for length in range(1, min(self.longest, len(values)) + 1):
+                key[length - 1 :] += values[: len(values) - length + 1] * np.uint64(power)
+                power = power * int(_BASE) % (1 << 64)
+                end, word = np.nonzero(inside[length - 1 :])
+                wanted = key[length - 1 :][end, word]
+                at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+                hit = self.keys[at] == wanted
+                if length == 1:
+                    at, hit = np.where(hit, at, len(self.keys)), np.ones(len(at), dtype=bool)
+                end, word, at = end[hit] + length, word[hit], at[hit]
+                cuts = np.searchsorted(end, np.arange(len(values) + 2))
+                for i in np.unique(end).tolist():
+                    found[i].append((length, word[cuts[i] : cuts[i + 1]], at[cuts[i] : cuts[i + 1]]))
+            yield which, sizes, found
+
+    def forward(self, found: list[list], words: int, rows: np.ndarray) -> np.ndarray:
+        """``f[i]``: probability of the first ``i`` bytes of each word, over all their segmentations."""
+        f = np.zeros((len(found), words, rows.shape[1]), dtype=np.longdouble)
         f[0] = 1
-        for i in range(1, len(f)):
-            n = np.searchsorted(-sizes, -i, side="right")
-            for length in range(1, min(i, LONGEST_PIECE) + 1):
-                f[i, :n] += f[i - length, :n] * rows[found[length - 1][i - 1, :n]]
+        for i, pieces in enumerate(found):
+            for length, word, row in pieces:
+                f[i, word] += f[i - length, word] * rows[row]
         return f
 
     def scores(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of every word in every language."""
         out = np.zeros((len(starts), len(self.languages)))
-        for s in range(0, len(starts), 20_000):
-            order, found, sizes = self.lay_out(codes, starts[s : s + 20_000], ends[s : s + 20_000])
-            f = self.forward(found, sizes, self.rows)
-            out[s + order] = np.log(f[sizes, np.arange(len(sizes))])
+        for which, sizes, found in self.lay_out(codes, starts, ends):
+            out[which] = np.log(self.forward(found, len(sizes), self.rows)[sizes, np.arange(len(sizes))])
         return out
 
     def fit(self, samples: dict[str, list[str]], passes: int = 4, smooth: float = 0.1) -> None:
@@ -88,26 +110,25 @@ class PieceModel:
             codes, starts, ends, _ = letter_words(samples[language])
             if not len(starts):
                 continue
-            memory = WordMemory(1)
+            memory = WordMemory(1, dtype=np.float64)
             numbers = memory.values_of(codes, starts, ends, lambda a, b: np.arange(len(a))[:, None])[:, 0].astype(np.int64)
             _, first, counts = np.unique(numbers, return_index=True, return_counts=True)
-            order, found, sizes = self.lay_out(codes, starts[first], ends[first])
-            counts, words = counts[order], np.arange(len(sizes))
+            groups = list(self.lay_out(codes, starts[first], ends[first]))
             for _ in range(passes):
-                p = self.rows[:, k : k + 1]
-                f = self.forward(found, sizes, p)[:, :, 0]
-                b = np.zeros_like(f)
-                b[sizes, words] = 1
+                p = self.rows[:, k]
                 expected = np.full(len(p), smooth)
-                share = counts / f[sizes, words]
-                for i in range(len(f) - 1, 0, -1):
-                    n = np.searchsorted(-sizes, -i, side="right")
-                    for length in range(1, min(i, LONGEST_PIECE) + 1):
-                        piece = found[length - 1][i - 1, :n]
-                        step = p[piece, 0] * b[i, :n]
-                        expected += np.bincount(piece, weights=f[i - length, :n] * step * share[:n], minlength=len(p))
-                        b[i - length, :n] += step
-                self.rows[:-2, k] = expected[:-2] / expected[:-2].sum()
+                for which, sizes, found in groups:
+                    words = np.arange(len(sizes))
+                    f = self.forward(found, len(sizes), p[:, None])[:, :, 0]
+                    b = np.zeros_like(f)
+                    b[sizes, words] = 1
+                    share = counts[which] / f[sizes, words]
+                    for i in range(len(f) - 1, 0, -1):
+                        for length, word, row in found[i]:
+                            step = p[row] * b[i, word]
+                            np.add.at(expected, row, (f[i - length, word] * step * share[word]).astype(np.float64))
+                            b[i - length, word] += step
+                self.rows[:-1, k] = expected[:-1] / expected[:-1].sum()
 
 
 def fit_languages(rows: DataFrame, tokenizer_file: str | None = None, per_language: int = 400) -> PieceModel | None:

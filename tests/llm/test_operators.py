@@ -97,6 +97,17 @@ def test_languages_are_told_apart_and_textless_rows_are_undetermined(spark):
     assert got == {i: k for i, _, k in rows} | {98: "und", 99: "und"}
 
 
+def test_languages_whose_letters_are_no_pieces_are_told_apart(spark):
+    # Made-up texts in Hebrew, Armenian and Bengali letters; the last two languages share a script.
+    letters = {"aa": "abcdefgh", "he": "אבגדהוזח", "hy": "աբգդեզէը", "bn": "অআইঈকখগঘ", "bx": "চছজঝটঠডঢ"}
+    text = lambda i, k: " ".join("".join(np.random.default_rng([i, j]).choice(list(letters[k]), 30 if j == 0 else 5)) for j in range(20))
+    rows = [(i, text(i, k), k) for i in range(50) for k in [sorted(letters)[i % 5]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(table.where("doc_id < 25").withColumnRenamed("lang", "class"))
+    got = {r["doc_id"]: (r["lang_pred"], r["score"] > 0.9) for r in language.predict_language(table, model).collect()}
+    assert got == {i: (k, True) for i, _, k in rows}
+
+
 def test_a_word_sums_all_its_segmentations():
     model = language.PieceModel(["xx"], ["a", "b", "ab", "ba"])
     codes = np.array([ord(c) for c in "aba"], dtype=np.uint32)
