@@ -30,7 +30,7 @@ def fit_centres(vectors: np.ndarray, cells: int, passes: int = 10) -> np.ndarray
 
 def near_duplicate_vectors(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least_cosine: float = 0.93,
-    cell_rows: int = 2000, sample_rows: int = 50_000, slack: float = 0.15, block_rows: int = 1024,
+    cell_rows: int = 2000, sample_rows: int = 50_000, slack: float | None = None, block_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
@@ -41,8 +41,10 @@ def near_duplicate_vectors(
     Equal vectors are one node with a count, so copies cost nothing.  The cells
     are fitted on at most ``sample_rows`` vectors; every vector is compared.
     ``slack`` is how much lower than its best the cosine to a centre may be for
-    a vector to visit that cell too.
+    a vector to visit that cell too.  By default it is the distance of two
+    vectors that are just linked, with which every such pair shares a cell.
     """
+    slack = (2 - 2 * least_cosine) ** 0.5 + 1e-9 if slack is None else slack
     spark = rows.sparkSession
     table = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = F.col("label").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))

@@ -191,6 +191,14 @@ def test_vector_links_equal_all_pairs(spark, block_rows):
     assert {tuple(r) for r in got.collect()} == {(i, sum(a == i for a, _ in links), group[i]) for i, *_ in rows}
 
 
+def test_linked_vectors_on_either_side_of_a_border_meet(spark):
+    angles = np.radians([*np.linspace(-1, 1, 20), 14.5, 35.5, *np.linspace(49, 51, 20)])
+    v = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    table = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(table, cell_rows=20).collect()}
+    assert got == dict(enumerate(((v @ v.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
 def test_empty_tables_give_no_rows(spark, docs, tmp_path):
     none, rows = docs.limit(0), docs.select("doc_id", "text", F.lit(None).cast("int").alias("class"))
     assert quality.fit_quality(rows) is None and toxicity.fit_toxicity(rows) is None and language.fit_languages(rows) is None
