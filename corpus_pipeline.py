@@ -18,15 +18,16 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
 
     A text that occurs again under its id is the same document.  Of different
     texts under one id the first keeps it, and the others get ids made from
-    the id and the text.
+    the id and the text.  Texts without an id get one made from the text.
     """
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
     order = Window.partitionBy("doc_id").orderBy("text")
     new_id = F.when(F.row_number().over(order) > 1, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
     return docs.dropDuplicates(["doc_id", "text"]).withColumn("doc_id", new_id)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without recognisable language, by a model of the languages that the corpus names."""
+    """Drop documents without recognisable language, by a model of the languages that the corpus names, if it names any."""
     model = language.fit_languages(docs.select("doc_id", "text", F.col("lang").alias("class")))
     return with_own_ids(language.keep_known_languages(docs, model))
 

@@ -169,14 +169,21 @@ def predict_language(docs: DataFrame, model: PieceModel | None, id_col: str = "d
 
 
 def keep_known_languages(docs: DataFrame, model: PieceModel | None, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language is recognised with at least ``least_score``, with all their columns."""
+    """The rows of ``docs`` whose language is recognised with at least ``least_score``, with all their columns.
+
+    Without a model no language can be told, and every text with a letter stays.
+    """
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches):
         classify = classifier(shared.value)
         for batch in batches:
             for rows in text_groups(batch, at):
-                names, scores = classify([t or "" for t in rows.column(at).to_pylist()])
+                texts = [t or "" for t in rows.column(at).to_pylist()]
+                if shared.value is None:
+                    yield rows.filter(pa.array([any(map(str.isalpha, t)) for t in texts], pa.bool_()))
+                    continue
+                names, scores = classify(texts)
                 yield rows.filter(pa.array((names != "und") & (scores >= least_score)))
 
     return docs.mapInArrow(keep, docs.schema)

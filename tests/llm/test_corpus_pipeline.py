@@ -24,3 +24,8 @@ def packed_ids(spark, folder, rows):
 def test_a_document_loaded_twice_stays_once(spark, tmp_path):
     got = packed_ids(spark, tmp_path, [(1, prose(1), "en"), (1, prose(1), "en"), (2, prose(2), "en"), (2, prose(3), "en")])
     assert len(got) == len(set(got)) == 3 and {1, 2} < set(got)
+
+
+def test_documents_without_id_or_language_stay(spark, tmp_path):
+    got = packed_ids(spark, tmp_path, [(None, prose(1), None), (None, prose(2), None), (3, prose(3), None), (4, "12 !", None)])
+    assert len(got) == len(set(got)) == 3 and 3 in got and None not in got
