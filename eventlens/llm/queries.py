@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import archives, decontamination, language, near_duplicates, packing, quality, repeated_passages, repeated_strings, toxicity, vectors
+from eventlens.llm import (
+    archives, decontamination, exact_copies, language, near_duplicates, packing, quality, repeated_passages, repeated_strings, toxicity, vector_codes, vectors,
+)
+from eventlens.llm.tables import written
 from eventlens.session import checkpoint_root
 
 
@@ -79,3 +82,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred earlier."""
     return repeated_strings.remove_repeated_strings(_table(spark, folder, "documents"), width=100)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one of equal text that stays."""
+    found = exact_copies.exact_copies(_table(spark, folder, "documents"))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and that of all vectors with its label."""
+    fitted = vector_codes.fit_codebooks(_table(spark, folder, "embeddings"))
+    codes = written(vector_codes.encode(fitted), "vector_codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    joined = codes.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(fitted.sha256()).alias("codebooks_sha256"))
