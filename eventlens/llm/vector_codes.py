@@ -94,6 +94,7 @@ class Codebook:
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
+        self.norms = (entries**2).sum(axis=1)
         self.tree = Tree.over(entries, 1)
         self.lowest = np.array([self.tree.order[a:b].min() for a, b in zip(self.tree.start, self.tree.end)])
 
@@ -105,7 +106,8 @@ class Codebook:
                 yield node, int(left[0])
             else:
                 points = parts.points[parts.start[node] : parts.end[node]]
-                yield node, left[((points[:, None] - self.entries[left]) ** 2).sum(axis=2).argmin(axis=1)]
+                # Squared distances without the points' own squares, which do not decide.
+                yield node, left[(self.norms[left] - 2 * (points @ self.entries[left].T)).argmin(axis=1)]
 
 
 @dataclass
@@ -134,7 +136,7 @@ def _unpack(data: bytes) -> list[Tree]:
 
 def fit_codebooks(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-    parts: int = 4, entries: int = 256, rounds: int = 4, block_rows: int = 4096, leaf_rows: int = 32,
+    parts: int = 4, entries: int = 256, rounds: int = 4, block_rows: int = 4096, leaf_rows: int = 128,
 ) -> Compression:
     """Fit ``entries`` (at most 256) codebook entries for each of ``parts`` consecutive parts of the vectors.
 
