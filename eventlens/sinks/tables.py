@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_DIR = re.compile(r"^run_id=(.+)$")
+_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
 
 def new_run_id() -> str:
@@ -70,3 +72,40 @@ def latest_version(spark: SparkSession, table: str) -> str:
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """Read the newest completed version of a versioned table."""
     return spark.read.parquet(latest_version(spark, table))
+
+
+def _complete_tries(spark: SparkSession, batch: str) -> list[str]:
+    fs, hpath = _fs(spark, batch)
+    tries = [s.getPath().toString() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(path for path in tries if committed(spark, path))
+
+
+def batch_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The complete folder of each micro-batch of ``table``, by batch id."""
+    fs, hpath = _fs(spark, table)
+    found = {}
+    for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
+        m = _BATCH_DIR.match(status.getPath().getName())
+        if m and (tries := _complete_tries(spark, status.getPath().toString())):
+            found[int(m.group(1))] = tries[0]
+    return dict(sorted(found.items()))
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch of ``table`` once, also if an earlier try was cut off.
+
+    Every try has a folder of its own, and :func:`read_batches` takes one
+    complete try of each batch, so what a stopped write left is never read.
+    A batch that is complete is not written again.
+    """
+    batch = f"{table.rstrip('/')}/batch_id={batch_id}"
+    if not _complete_tries(df.sparkSession, batch):
+        df.write.parquet(f"{batch}/try={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All complete micro-batches of a table written by :func:`write_batch`, with their ``batch_id``."""
+    folders = batch_folders(spark, table)
+    if not folders:
+        raise FileNotFoundError(f"no complete batch under {table}")
+    return spark.read.option("basePath", table).parquet(*folders.values()).drop("try")

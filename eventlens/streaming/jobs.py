@@ -10,7 +10,7 @@ by one ``foreachBatch`` handler, idempotently per batch id.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.access import parse_access_log
 from eventlens.operators.sensors import parse_sensor_lines
 from eventlens.sinks.kv import write_hash
-from eventlens.sinks.tables import committed
-from eventlens.streaming import feeds, stateful, windows
+from eventlens.sinks.tables import write_batch
+from eventlens.streaming import feeds, sensor_windows, stateful, windows
 from eventlens.streaming.runner import batch_writer, start_foreach_batch, start_to_table
 
 Source = Callable[[], DataFrame]
@@ -63,7 +63,7 @@ def start_ad_clicks_capped_job(source: Source, out: str, ckpt: str, threshold: i
 
 def start_rising_alarm_job(source: Source, out: str, ckpt: str, available_now: bool = False) -> list[StreamingQuery]:
     """Readings and rejected lines (``readings``, ``rejects``) and rising-level alarms (``alarms``)."""
-    handler = feeds.sensor_topic_handler(os.path.join(out, "readings"), os.path.join(out, "rejects"))
+    handler = feeds.sensor_topic_handler(os.path.join(out, "readings"), os.path.join(out, "rejects"), os.path.join(ckpt, "positions"))
     ingest = start_foreach_batch(feeds.sensor_messages(source()), handler, os.path.join(ckpt, "ingest"),
                                  available_now=available_now)
     # The alarm branch declares its own watermark on event time and removes replays with it.
@@ -73,6 +73,31 @@ def start_rising_alarm_job(source: Source, out: str, ckpt: str, available_now: b
     return [ingest, start_to_table(alarms, path, check, available_now=available_now)]
 
 
+def start_sensor_windows_job(
+    source: Source, out: str, ckpt: str, outputs: Sequence[str] = ("rejects", "event_windows", "arrival_sums", "arrival_rows"), available_now: bool = False
+) -> list[StreamingQuery]:
+    """Windows of the sensor feed, and the malformed lines that are in none of them.
+
+    ``event_windows`` holds every emission of the event-time windows (see
+    :func:`eventlens.streaming.sensor_windows.last_emissions`); ``arrival_sums``
+    and ``arrival_rows`` hold each arrival-time window once; ``rejects`` the
+    malformed lines.  ``outputs`` chooses among them.
+    """
+    parsed = feeds.sensor_messages(source())
+    readings = parsed.where(F.col("reason").isNull())
+    appended = {
+        "rejects": lambda: parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
+        "arrival_sums": lambda: sensor_windows.arrival_window_sum_stream(readings),
+        "arrival_rows": lambda: sensor_windows.arrival_window_rows_stream(readings),
+    }
+    started = [start_to_table(appended[name](), *_paths(out, ckpt, name), available_now=available_now) for name in outputs if name in appended]
+    if "event_windows" in outputs:
+        table, check = _paths(out, ckpt, "event_windows")
+        emitted = sensor_windows.event_window_rows_stream(readings)
+        started.append(start_foreach_batch(emitted, lambda batch, i: write_batch(batch, table, i), check, output_mode="update", available_now=available_now))
+    return started
+
+
 def start_hot_urls_job(source: Source, out: str, ckpt: str, available_now: bool = False) -> list[StreamingQuery]:
     """Unparseable lines to ``rejects`` and the top three URLs per sliding window to ``hot_urls``."""
     rejects = parse_access_log(source()).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
@@ -98,9 +123,7 @@ def start_new_visitors_job(
     counts = windows.hourly_slot_counts_stream(source())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{counts_path}/batch_id={batch_id}"
-        if not committed(batch.sparkSession, target):
-            batch.write.mode("append").parquet(target)
+        write_batch(batch, counts_path, batch_id)
         # Setting a field again does no harm, and a stop may have come between the two steps.
         if kv_client_factory is not None:
             entries = batch.select(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.sinks.tables import committed
+from eventlens.sinks.tables import write_batch
 
 
 def start_to_table(
@@ -61,22 +61,17 @@ def batch_writer(outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]
     """A foreachBatch handler that writes several outputs of one micro-batch.
 
     ``outputs`` maps a name to ``(select, path)``: ``select`` derives that
-    output from the batch.  Each batch is written to ``<path>/batch_id=<id>``.
-    A batch replayed after a failure skips every output whose folder already
-    holds a completed write, so the table (read as a partitioned folder)
-    holds every batch exactly once and nothing is deleted.  The batch is
-    persisted while its outputs are written, so it is computed once.
+    output from the batch.  A batch that runs again after a failure writes only
+    what is not complete yet; :func:`eventlens.sinks.tables.read_batches` reads
+    each batch once.  The batch is persisted while its outputs are written,
+    so it is computed once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = [(select, f"{path}/batch_id={batch_id}") for select, path in outputs.values()]
-        pending = [(select, target) for select, target in pending if not committed(batch.sparkSession, target)]
-        if not pending:
-            return
         batch.persist()
         try:
-            for select, target in pending:
-                select(batch).write.mode("append").parquet(target)
+            for select, path in outputs.values():
+                write_batch(select(batch), path, batch_id)
         finally:
             batch.unpersist()
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.functions.epoch import day_of_epoch_seconds, floor_div
+from eventlens.sources.topic import PARTITION_BITS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,9 +42,6 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-PARTITION_BITS = 48  # of a message's position, below which its offset stands
-
-
 def _fresh(batch: pd.DataFrame, newest) -> pd.DataFrame:
     """A key's new rows in ``seq`` order, replays removed.
 
@@ -121,7 +119,10 @@ def click_cap_stream(
     """Status of every click under the daily cap, emitted as clicks arrive.
 
     No click is dropped for lateness: the processor does not filter on event
-    time, and a late click counts on its own day.  With ``delay`` the output
+    time, and a late click counts on its own day.  A day's counter is cleared
+    once no click for that day has arrived for ``retention_days`` of real time;
+    set it above the longest time for which clicks can be held up, since a click
+    that comes even later starts its day anew at 1.  With ``delay`` the output
     carries a watermark on ``ts`` so window jobs can be chained on it.
     """
     use_rocksdb_state(ad_clicks.sparkSession)

@@ -103,7 +103,7 @@ def test_sensor_topic_handler_writes_readings_and_rejects_once(spark, tmp_path):
     for i, chunk in enumerate([rows[:2], rows[2:]]):
         _land(spark, chunk, FEED_SCHEMAS["sensor_lines"], str(landing), i)
     stream = spark.readStream.schema(FEED_SCHEMAS["sensor_lines"]).option("maxFilesPerTrigger", 1).parquet(str(landing))
-    handler = feeds.sensor_topic_handler(str(tmp_path / "readings"), str(tmp_path / "rejects"))
+    handler = feeds.sensor_topic_handler(str(tmp_path / "readings"), str(tmp_path / "rejects"), str(tmp_path / "positions"))
     start_foreach_batch(feeds.sensor_messages(stream), handler, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
     readings = spark.read.parquet(str(tmp_path / "readings")).drop("batch_id")
     assert sorted((r.seq, r.sensor_id, r.height) for r in readings.collect()) == [(1, "ta-1", 5), (3, "tb-2", 7)]
