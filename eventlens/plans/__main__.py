@@ -1,7 +1,8 @@
 """Command line: ``python -m eventlens.plans <job> --input <location> --output <folder>``.
 
 Jobs: hot_items, page_views, unique_visitors, hot_urls, channel_counts,
-ad_clicks, login_failures, login_failures_arrival, rising_alarm, word_count,
+ad_clicks, ad_clicks_by_province, login_failures, login_failures_arrival,
+rising_alarm, route_by_tags, word_count,
 ingest_behavior, ingest_ad_clicks, ingest_logins, ingest_marketing,
 ingest_sensors, ingest_access_log.
 """
@@ -20,9 +21,11 @@ JOBS = {
     "hot_urls": jobs.run_hot_urls,
     "channel_counts": jobs.run_channel_counts,
     "ad_clicks": jobs.run_ad_clicks,
+    "ad_clicks_by_province": jobs.run_ad_clicks_by_province,
     "login_failures": jobs.run_login_failures,
     "login_failures_arrival": lambda s, i, o: jobs.run_login_failures(s, i, o, arrival_order=True),
     "rising_alarm": jobs.run_rising_alarm,
+    "route_by_tags": jobs.run_route_by_tags,
     "word_count": jobs.run_word_count,
     "ingest_behavior": lambda s, i, o: jobs.run_ingest(s, "user_behavior", i, o),
     "ingest_ad_clicks": lambda s, i, o: jobs.run_ingest(s, "ad_clicks", i, o),

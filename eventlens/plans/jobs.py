@@ -117,6 +117,23 @@ def run_ad_clicks(
     run.write(ads.ad_clicks_capped(statuses), "capped_counts")
 
 
+def run_ad_clicks_by_province(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
+    """Ad clicks per province and ad in sliding hours, without a cap -> ``<output>/ad_clicks_by_province``."""
+    run = _Run(output, run_id)
+    run.write(ads.ad_clicks_by_province(_feed(spark, input_path, "ad_clicks")), "ad_clicks_by_province")
+
+
+def run_route_by_tags(
+    spark: SparkSession, input_path: str, output: str, run_id: str | None = None
+) -> None:
+    """The readings of each tag in a folder of its own -> ``<output>/routed``, written in one pass."""
+    run = _Run(output, run_id)
+    readings = sensors.sensor_readings(_feed(spark, input_path, "sensor_lines"))
+    run.write(sensors.route_by_tags(readings), "routed", partition_by=["tag"])
+
+
 def run_login_failures(
     spark: SparkSession, input_path: str, output: str, arrival_order: bool = False, run_id: str | None = None
 ) -> None:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a file or folder of text files as one row per line (column ``line``).
+    """Scan a file or folder of text files as one row per line (column ``line``), whatever the files' extensions."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
-    Every file of a folder is read, whatever its extension.  ``line_id`` is a
-    position that orders lines by file and offset, for order-sensitive jobs.
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of :func:`read_lines` with ``line_id``, their place in the corpus from 0: by file name, then by place in the file.
+
+    Files are read in blocks.  A count per block, the only thing brought
+    together, says how many lines stand before it.
     """
-    df = spark.read.text(path).withColumnRenamed("value", "line")
-    return df.select(F.monotonically_increasing_id().alias("line_id"), "line")
+    block = ["_file", "_start"]
+    rows = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")
+    )
+    blocks = rows.groupBy(*block).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(*block, (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(blocks, block).select((F.col("_row") + F.col("_shift")).alias("line_id"), "line")
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
