@@ -35,9 +35,14 @@ def ad_clicks_by_province(ad_clicks: DataFrame, size: int = HOUR, slide: int = S
     return sliding_counts(clicks, "ts_s", ["province", "ad_id"], size, slide, "clicks")
 
 
-def click_cap(ad_clicks: DataFrame, threshold: int = CAP_THRESHOLD, chunking: Chunking | None = None) -> DataFrame:
+def click_cap(
+    ad_clicks: DataFrame, threshold: int = CAP_THRESHOLD, chunking: Chunking | None = None, per_user: bool = False
+) -> DataFrame:
     """Number every click within its key and day in arrival order and give it a status.
 
+    With ``per_user`` each user has a cap of their own for every province and
+    ad, and clicks without a user are left out.
+
     Returns ``seq, user_id, province, ad_id, day, click_no, status, ts_s`` with
     status ``pass`` below the threshold, ``alert`` at it and ``blocked`` above.
     The numbering is chunked by ``seq`` so a click farm's key is spread
@@ -46,7 +51,9 @@ def click_cap(ad_clicks: DataFrame, threshold: int = CAP_THRESHOLD, chunking: Ch
     if chunking is None:
         chunking = plan_chunks(ad_clicks, "seq")
     clicks = countable_clicks(ad_clicks)
-    numbered = rank_within_key(clicks, CAP_KEYS, ["seq"], chunking, "click_no")
+    if per_user:
+        clicks = clicks.where(F.col("user_id").isNotNull())
+    numbered = rank_within_key(clicks, [*CAP_KEYS, *["user_id"] * per_user], ["seq"], chunking, "click_no")
     status = (
         F.when(F.col("click_no") < threshold, F.lit("pass"))
         .when(F.col("click_no") == threshold, F.lit("alert"))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.dedup import one_per_seq
-from eventlens.operators.sequence import Chunking, plan_chunks, previous_within_key
+from eventlens.operators.sequence import Chunking, latest_within_key, plan_chunks, previous_within_key, rank_within_key
 
-FAIL = "fail"
+FAIL, SUCCESS = "fail", "success"
 MAX_GAP_S = 2
 
 
@@ -52,3 +52,27 @@ def login_failures(
         F.col("prev.ts_s").alias("prev_ts_s"),
         gap.alias("gap_s"),
     )
+
+
+def account_takeovers(login_events: DataFrame, least_failures: int = 2, max_gap_s: int = MAX_GAP_S, chunking: Chunking | None = None) -> DataFrame:
+    """Sign-ins that succeed right after at least ``least_failures`` quick failures of the same user.
+
+    Returns ``user_id, seq, ts_s, ip, failures, first_fail_ts_s``.  By event
+    time, a burst starts anew after every success and after more than
+    ``max_gap_s`` seconds without an attempt.  A success knows its place among
+    the user's attempts and where its burst started; the difference is the
+    number of failures, however many chunks the burst runs through.
+    """
+    chunking = chunking or plan_chunks(login_events, "ts_s")
+    order = ["ts_s", "seq"]
+    known = F.col("event_type").isin(FAIL, SUCCESS) & F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()
+    attempts = one_per_seq(login_events.where(known).select("user_id", "seq", "ts_s", "ip", (F.col("event_type") == SUCCESS).alias("success")))
+    attempts = previous_within_key(attempts, ["user_id"], order, chunking, ["ts_s", "success"])
+    goes_on = ~F.col("prev.success") & (F.col("ts_s") - F.col("prev.ts_s") <= max_gap_s)
+    attempts = attempts.withColumn("starts", ~F.coalesce(goes_on, F.lit(False))).drop("prev")
+    placed = rank_within_key(attempts, ["user_id"], order, chunking, "place")
+    bursts = latest_within_key(placed, ["user_id"], order, chunking, F.col("starts"), ["place", "ts_s"], "first")
+    failures = F.col("place") - F.col("first.place")
+    return bursts.where(F.col("success") & ~F.col("starts") & (failures >= least_failures)).select(
+        "user_id", "seq", "ts_s", "ip", failures.alias("failures"), F.col("first.ts_s").alias("first_fail_ts_s")
+    )

@@ -168,6 +168,32 @@ def next_within_key(
     return _neighbour(df, keys, order, chunking, values, out_col, forward=True)
 
 
+def latest_within_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunking: Chunking,
+    among: Column,
+    values: Sequence[str],
+    out_col: str = "latest",
+) -> DataFrame:
+    """Add struct ``out_col`` with ``values`` of the nearest earlier row of the same key for which ``among`` holds.
+
+    Null where there is none.  Rows are never paired: each chunk hands on its
+    last such row, and a chunk without one hands on what it received.
+    """
+    keys = list(keys)
+    vals = F.struct(*[F.col(v) for v in values])
+    chunked = df.withColumn(_CHUNK, _chunk_of(order[0], chunking))
+    edges = chunked.groupBy(*keys, _CHUNK).agg(F.max_by(vals, F.when(among, F.struct(*[F.col(o) for o in order]))).alias("_edge"))
+    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = edges.select(*keys, _CHUNK, F.last("_edge", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = chunked.join(carried, on=keys + [_CHUNK], how="inner")
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inner = F.last(F.when(among, vals), ignorenulls=True).over(w)
+    return joined.withColumn(out_col, F.coalesce(inner, F.col("_carry"))).drop(_CHUNK, "_carry")
+
+
 def prior_max(df: DataFrame, order_col: str, value_col: str, chunking: Chunking, out_col: str) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over all rows with a smaller ``order_col``.
 

@@ -8,10 +8,11 @@ kept and simply lands in its own window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.bitmap import bitmap_slot
+from eventlens.functions.epoch import floor_to
 from eventlens.operators.dedup import one_per_seq
 from eventlens.operators.ranking import top_k
 from eventlens.operators.windows import sliding_counts, tumbling_start
@@ -44,6 +45,19 @@ def hot_items(behavior: DataFrame, k: int = 3, size: int = HOUR, slide: int = 30
     return ranked.select("window_end", "rank", "item_id", "clicks")
 
 
+def hot_items_by_category(behavior: DataFrame, k: int = 3, size: int = HOUR, slide: int = 300, page_view: str = PAGE_VIEW) -> DataFrame:
+    """The ``k`` most viewed items of each category in every sliding window, ties to the smaller item.
+
+    Returns ``window_end, category_id, rank, item_id, clicks``.  An item that is
+    stored with several categories is counted in each.
+    """
+    rows = behavior.where((F.col("behavior") == page_view) & F.col("item_id").isNotNull() & F.col("category_id").isNotNull() & F.col("ts_s").isNotNull())
+    views = one_per_seq(rows.select("seq", "category_id", "item_id", "ts_s"))
+    counts = sliding_counts(views, "ts_s", ["category_id", "item_id"], size, slide, "clicks")
+    ranked = top_k(counts, ["window_end", "category_id"], [F.col("clicks").desc(), F.col("item_id").asc()], k)
+    return ranked.select("window_end", "category_id", "rank", "item_id", "clicks")
+
+
 def _hour_bounds() -> list:
     return [F.col("window_start"), (F.col("window_start") + F.lit(HOUR)).alias("window_end")]
 
@@ -74,6 +88,31 @@ def unique_visitors(behavior: DataFrame) -> DataFrame:
     return _visits(behavior).groupBy("window_start").agg(F.count(F.lit(1)).alias("uv")).select(*_hour_bounds(), "uv")
 
 
+def sliding_unique_visitors(behavior: DataFrame, size: int = HOUR, slide: int = 300) -> DataFrame:
+    """Exact distinct users in every window ``[s, s + size)``, ``s`` a multiple of ``slide``: ``window_start, window_end, uv``.
+
+    Distinct counts of neighbouring windows do not add up, so nothing is counted
+    per window.  An event lies in a run of windows; the runs of a user, taken in
+    order and without the windows that an earlier one already covers, say where
+    the user enters and leaves.  Summing these steps over time gives every
+    window.  A user has at most one run per slide, and the steps that meet at
+    the end are as many as there are slides in the feed.
+    """
+    runs = (
+        behavior.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull())
+        .select("user_id", (floor_to(F.col("ts_s") - F.lit(size), slide) + F.lit(slide)).alias("first"), floor_to("ts_s", slide).alias("last"))
+        .distinct()
+    )
+    covered = F.lag("last").over(Window.partitionBy("user_id").orderBy("first", "last"))
+    fresh = runs.select(F.greatest("first", covered + F.lit(slide)).alias("first"), "last").where("first <= last")
+    step = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("long").alias("by"))
+    steps = fresh.select(F.inline(F.array(step(F.col("first"), 1), step(F.col("last") + F.lit(slide), -1)))).groupBy("at").agg(F.sum("by").alias("by"))
+    in_time = Window.orderBy("at")
+    levels = steps.select("at", F.sum("by").over(in_time).alias("uv"), F.lead("at").over(in_time).alias("until")).where("uv > 0")
+    windows = levels.select(F.explode(F.sequence("at", F.col("until") - F.lit(slide), F.lit(slide).cast("long"))).alias("window_start"), "uv")
+    return windows.select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "uv")
+
+
 def unique_visitors_bitmap(behavior: DataFrame) -> DataFrame:
     """Occupied bitmap slots per clock hour: ``window_start, window_end, uv_slots``.
 

@@ -4,7 +4,10 @@ Jobs: hot_items, page_views, unique_visitors, hot_urls, channel_counts,
 ad_clicks, ad_clicks_by_province, login_failures, login_failures_arrival,
 rising_alarm, route_by_tags, word_count,
 ingest_behavior, ingest_ad_clicks, ingest_logins, ingest_marketing,
-ingest_sensors, ingest_access_log.
+ingest_sensors, ingest_access_log, sliding_unique_visitors,
+hot_items_by_category, user_sessions, related_items, channel_funnel,
+account_takeovers, click_cap_by_user, and ad_conversions, which also takes
+``--behavior``, the shop click feed.
 """
 
 from __future__ import annotations
@@ -33,6 +36,14 @@ JOBS = {
     "ingest_marketing": lambda s, i, o: jobs.run_ingest(s, "marketing_events", i, o),
     "ingest_sensors": jobs.run_ingest_sensors,
     "ingest_access_log": jobs.run_ingest_access_log,
+    "sliding_unique_visitors": lambda s, i, o: jobs.run_table(s, "sliding_unique_visitors", i, o),
+    "hot_items_by_category": lambda s, i, o: jobs.run_table(s, "hot_items_by_category", i, o),
+    "user_sessions": lambda s, i, o: jobs.run_table(s, "user_sessions", i, o),
+    "related_items": lambda s, i, o: jobs.run_table(s, "related_items", i, o),
+    "channel_funnel": lambda s, i, o: jobs.run_table(s, "channel_funnel", i, o),
+    "account_takeovers": lambda s, i, o: jobs.run_table(s, "account_takeovers", i, o),
+    "click_cap_by_user": jobs.run_click_cap_by_user,
+    "ad_conversions": jobs.run_ad_conversions,
 }
 
 
@@ -40,11 +51,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m eventlens.plans", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="feed table (parquet) or folder of text files")
+    parser.add_argument("--behavior", help="shop click feed, for ad_conversions")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     spark = get_session(f"eventlens-{args.job}", args.master)
-    JOBS[args.job](spark, args.input, args.output)
+    inputs = [args.input] if args.behavior is None else [args.input, args.behavior]
+    JOBS[args.job](spark, *inputs, args.output)
 
 
 if __name__ == "__main__":

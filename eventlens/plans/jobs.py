@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import access, ads, ingest, logins, marketing, sensors, text, traffic
+from eventlens.operators import access, ads, conversions, ingest, logins, marketing, sensors, shoppers, text, traffic
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import plan_chunks
 from eventlens.operators.windows import sliding_counts
@@ -163,6 +163,42 @@ def run_word_count(
     run.write(text.word_count(read_lines(spark, input_path)), "word_count")
 
 
+#: Jobs that turn one feed into one table: the feed and the analysis.
+_TABLES = {
+    "sliding_unique_visitors": ("user_behavior", traffic.sliding_unique_visitors),
+    "hot_items_by_category": ("user_behavior", traffic.hot_items_by_category),
+    "user_sessions": ("user_behavior", shoppers.user_sessions),
+    "related_items": ("user_behavior", shoppers.related_items),
+    "channel_funnel": ("marketing_events", conversions.channel_funnel),
+    "account_takeovers": ("login_events", logins.account_takeovers),
+}
+
+
+def run_table(spark: SparkSession, name: str, input_path: str, output: str, run_id: str | None = None) -> None:
+    """Run the analysis ``name`` over its feed -> ``<output>/<name>``."""
+    feed, analyse = _TABLES[name]
+    _Run(output, run_id).write(analyse(_feed(spark, input_path, feed)), name)
+
+
+def run_click_cap_by_user(
+    spark: SparkSession, input_path: str, output: str, threshold: int = ads.CAP_THRESHOLD, run_id: str | None = None
+) -> None:
+    """Click statuses under a cap per user, and the alerts among them -> ``statuses_by_user``, ``alerts_by_user``."""
+    run = _Run(output, run_id)
+    statuses = run.write(ads.click_cap(_feed(spark, input_path, "ad_clicks"), threshold, per_user=True), "statuses_by_user")
+    run.write(spark.read.parquet(statuses).where(F.col("status") == "alert"), "alerts_by_user")
+
+
+def run_ad_conversions(
+    spark: SparkSession, clicks_path: str, behavior_path: str, output: str, run_id: str | None = None
+) -> None:
+    """Purchases with the click that they are credited to, and the report per ad -> ``credited``, ``ad_conversions``."""
+    run = _Run(output, run_id)
+    clicks = _feed(spark, clicks_path, "ad_clicks")
+    credited = run.write(conversions.credited_purchases(clicks, _feed(spark, behavior_path, "user_behavior")), "credited")
+    run.write(conversions.ad_conversions(clicks, spark.read.parquet(credited)), "ad_conversions")
+
+
 _INGEST = {
     "user_behavior": ingest.ingest_behavior,
     "ad_clicks": ingest.ingest_ad_clicks,

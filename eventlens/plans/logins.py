@@ -16,3 +16,8 @@ def login_failures(spark: SparkSession, in_dir: str) -> DataFrame:
 def login_failures_arrival(spark: SparkSession, in_dir: str) -> DataFrame:
     """The same rule in arrival order, where a failure arriving after a newer one always alerts."""
     return logins.login_failures(read_feed(spark, in_dir, "login_events"), arrival_order=True)
+
+
+def account_takeovers(spark: SparkSession, in_dir: str) -> DataFrame:
+    """Sign-ins that succeed right after two or more quick failures."""
+    return logins.account_takeovers(read_feed(spark, in_dir, "login_events"))

@@ -59,3 +59,11 @@ def test_each_tag_is_written_to_a_folder_of_its_own(spark, data_root, tmp_path):
     expected = sensor_queries.route_by_tags(spark, in_dir)
     assert {f for f in os.listdir(routed.removeprefix("file:")) if f.startswith("tag=")} == {f"tag={r.tag}" for r in expected.select("tag").distinct().collect()}
     _same(spark.read.parquet(f"{routed}/tag=aa"), expected.where("tag = 'aa'").drop("tag"))
+
+
+def test_purchases_are_written_with_the_click_that_they_are_credited_to(spark, data_root, tmp_path):
+    in_dir = os.path.join(data_root, "sf0.001")
+    main(["ad_conversions", "--input", feed_path(in_dir, "ad_clicks"), "--behavior", feed_path(in_dir, "user_behavior"), "--output", str(tmp_path)])
+    _same(read_latest(spark, str(tmp_path / "ad_conversions")), ad_queries.ad_conversions(spark, in_dir))
+    credited = read_latest(spark, str(tmp_path / "credited"))
+    assert credited.where("ts_s - click_ts_s NOT BETWEEN 0 AND 86400").isEmpty() and credited.select("seq").distinct().count() == credited.count() > 0
