@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, per_class: int) -> list[tuple[str, object]]:
-    """At most ``per_class`` texts of each class from ``rows(doc_id, text, class)``, chosen by a hash of the id.
+def labelled_sample(rows: DataFrame, per_class: int, labels: DataFrame | None = None) -> tuple[list[tuple[str, object]], dict[object, int]]:
+    """At most ``per_class`` texts of each class, chosen by a hash of the id, and how many texts each class has.
 
-    The ids are chosen before any text moves.  Rows without a class or text
-    are left out.  The same rows give the same sample.
+    ``rows`` has ``doc_id, text`` and either a ``class`` or a table ``labels``
+    with ``doc_id, class`` beside it.  Ids are chosen before any text moves, and
+    the chosen ones then go to the texts.  Rows without a class or text are left
+    out.  The same rows give the same sample.
     """
-    known = rows.where("class IS NOT NULL AND text IS NOT NULL")
+    texts = rows.where("text IS NOT NULL")
+    known = texts if labels is None else texts.select("doc_id").join(labels, "doc_id")
+    known = known.where("class IS NOT NULL").select("doc_id", "class")
     order = Window.partitionBy("class").orderBy(F.xxhash64("doc_id"), "doc_id")
     # The least hashes lie in a share of the range that shrinks as a class grows, so only a bounded number of ids is ranked.
     sizes = known.groupBy("class").agg(F.count("*").alias("n"))
-    low = known.select("doc_id", "class").join(F.broadcast(sizes), "class").where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n") <= 4 * per_class)
-    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id").distinct()
-    picked = known.join(F.broadcast(chosen), "doc_id").select("text", "class", "doc_id").collect()
-    return [(r["text"], r["class"]) for r in sorted(picked, key=lambda r: (r["doc_id"], r["text"]))]
+    low = known.join(F.broadcast(sizes), "class").where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n") <= 4 * per_class)
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id", "class").distinct()
+    picked = texts.join(F.broadcast(chosen), ["doc_id", "class"] if labels is None else "doc_id").select("text", "class", "doc_id").collect()
+    return [(r["text"], r["class"]) for r in sorted(picked, key=lambda r: (r["doc_id"], r["text"]))], {r["class"]: r["n"] for r in sizes.collect()}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:

@@ -139,7 +139,7 @@ def fit_languages(rows: DataFrame, tokenizer_file: str | None = None, per_langua
     ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     """
     samples: dict[str, list[str]] = {}
-    for text, language in labelled_sample(rows, per_language):
+    for text, language in labelled_sample(rows, per_language)[0]:
         samples.setdefault(language, []).append(text)
     if not samples:
         return None

@@ -53,20 +53,20 @@ def build_dictionary(texts: list[str], size: int = 64 << 10) -> bytes:
         return b"".join(b[: size // max(1, len(blocks))] for b in blocks)
 
 
-def fit_quality(rows: DataFrame, per_class: int = 2000) -> QualityModel | None:
+def fit_quality(rows: DataFrame, labels: DataFrame | None = None, per_class: int = 2000) -> QualityModel | None:
     """Fit to ``rows(doc_id, text, class)``, class 1 good and 0 bad, on at most ``per_class`` texts of each.
 
+    The classes may stand in a table ``labels(doc_id, class)`` of their own.
     One half of the sample builds the dictionaries, the other the scale of the
     score, weighted by how often each class occurs in ``rows``.  Without texts
     of both classes there is no model.
     """
-    sample = labelled_sample(rows, per_class)
+    sample, counts = labelled_sample(rows, per_class, labels)
     by_class = {c: [t for t, k in sample if k == c] for c in (0, 1)}
     if min(map(len, by_class.values())) < 2:
         return None
     model = QualityModel(build_dictionary(by_class[1][::2]), build_dictionary(by_class[0][::2]), np.zeros(7))
     held = [(t, c) for c in (0, 1) for t in by_class[c][1::2]]
-    counts = {r["class"]: r["count"] for r in rows.where("class IN (0, 1) AND text IS NOT NULL").groupBy("class").count().collect()}
     y = np.array([c for _, c in held], dtype=float)
     model.weights = fit_logistic(model.features([t for t, _ in held]), y)
     # The sample holds the classes evenly; the corpus does not.

@@ -23,9 +23,9 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("class")).where(_fold(5) != 0)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """What may be learned of ``label``: four folds of five."""
+    return _table(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("class")).where(_fold(5) != 0)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; learned from four fifths of the labelled ones."""
-    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), toxicity.fit_toxicity(_labelled(spark, folder, "toxic")))
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _labels(spark, folder, "toxic")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")
 
 
@@ -75,7 +76,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; learned from four fifths of the labelled ones."""
-    scored = quality.score_quality(_table(spark, folder, "documents"), quality.fit_quality(_labelled(spark, folder, "quality")))
+    docs = _table(spark, folder, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, _labels(spark, folder, "quality")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

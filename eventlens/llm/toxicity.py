@@ -158,12 +158,14 @@ def learn_terms(texts: list[tuple[str, int]], most: int = 2000, least: int = 5)
     return dict(sorted(terms.items(), key=lambda x: (-x[1], x[0]))[:most])
 
 
-def fit_toxicity(rows: DataFrame, per_class: int = 2500) -> ToxicityModel | None:
+def fit_toxicity(rows: DataFrame, labels: DataFrame | None = None, per_class: int = 2500) -> ToxicityModel | None:
     """Fit to ``rows(doc_id, text, class)``, class 1 toxic, on at most ``per_class`` texts of each class.
 
+    The classes may stand in a table ``labels(doc_id, class)`` of their own.
     Without texts of both classes there is no model.
     """
-    sample = [(t, c) for t, c in labelled_sample(rows, per_class) if c in (0, 1)]
+    sample, counts = labelled_sample(rows, per_class, labels)
+    sample = [(t, c) for t, c in sample if c in (0, 1)]
     y = np.array([c for _, c in sample], dtype=float)
     if not 0 < y.sum() < len(y):
         return None
@@ -176,7 +178,6 @@ def fit_toxicity(rows: DataFrame, per_class: int = 2500) -> ToxicityModel | None
     total = {c: sum(n.values()) + 1 for c, n in around.items()}
     if around[0]:
         model.context = {w: float(np.log((around[1][w] + 1) / total[1]) - np.log((around[0][w] + 1) / total[0])) for w in around[0] | around[1] if around[0][w] + around[1][w] >= 5}
-    counts = {r["class"]: r["count"] for r in rows.where("class IN (0, 1) AND text IS NOT NULL").groupBy("class").count().collect()}
     model.weights = fit_logistic(model.features(found), y)
     model.weights[-1] += np.log(counts[1] / counts[0]) - np.log(y.sum() / (len(y) - y.sum()))
     return model
