@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.hashing import mix, prefix_sums, span_hashes, text_slices, window_hashes, word_hashes, word_spans
 from eventlens.llm.repeats import packed_texts
-from eventlens.llm.tables import components, hashed_counts, only, written
+from eventlens.llm.tables import components, hashed_counts, key_filter, only, written
 
 _SIGNED = np.int64
 
@@ -110,7 +110,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def both(pairs: DataFrame, known: DataFrame) -> DataFrame:
         """``pairs(a, b)`` with what is known of either node as ``x`` and ``y``."""
         about = known.select("node", F.struct([c for c in known.columns if c != "node"]).alias("about"))
-        return pairs.join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b")
+        return pairs.join(about.toDF("a", "x").hint("merge"), "a").join(about.toDF("b", "y").hint("merge"), "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under the second order too and whose sets overlap enough."""
@@ -118,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         close = both(pairs, profiles).where(F.arrays_overlap("x.other", "y.other")).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total"), "x.parity", F.col("y.parity").alias("parity_y"))
         close = written(close.mapInArrow(not_too_different, "a long, b long"), "close")
         wanted = written(_ends(close).join(nodes, "node"), "wanted")
-        packed = packed_texts(only(texts, wanted.select("doc_id"))).join(wanted, "doc_id").select("node", "packed")
+        packed = packed_texts(texts, key_filter(wanted.select("doc_id"))).join(wanted, "doc_id").select("node", "packed")
         return both(close, packed).select("a", "b", "x.packed", F.col("y.packed").alias("packed_y")).mapInArrow(alike, "a long, b long").distinct()
 
     def not_too_different(batches):

@@ -160,7 +160,7 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
     still_open = found.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("open"))
     rest = (
         packed_texts(docs)
-        .join(still_open, "doc_id")
+        .join(still_open.hint("merge"), "doc_id")  # see packed_texts
         .mapInArrow(open_up, "key long, doc_id long, start long, windows binary")
         .repartition(parts, "key")
         .sortWithinPartitions("key")
@@ -170,12 +170,17 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
     return written(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
-def packed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, packed``: each text compressed in UTF-8, to move less through a shuffle; null is empty."""
+def packed_texts(docs: DataFrame, passing: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch) -> DataFrame:
+    """``doc_id, packed``: each text compressed in UTF-8, to move less through a shuffle; null is empty.
+
+    Each Python step of a task needs a process of its own, which keeps its
+    memory.  So ``passing`` may drop rows in this step, and joins that lead to
+    another one should shuffle (``hint("merge")``), which ends the task here.
+    """
 
     def pack(batches):
         coder = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in map(passing, batches):
             yield pa.record_batch({"doc_id": batch.column(0), "packed": pa.array([coder.compress((x.as_py() or "").encode()) for x in batch.column(1)], pa.binary())})
 
     return docs.mapInArrow(pack, "doc_id long, packed binary")
@@ -199,7 +204,7 @@ def cut_out(docs: DataFrame, spans: DataFrame, result: Callable[[bytes, np.ndarr
             yield from pa.Table.from_pylist(rows, schema=target).to_batches()
 
     target = pa.schema([("doc_id", pa.int64()), *((n, {"long": pa.int64(), "string": pa.string()}[c.split()[1]]) for n, c in zip(names, schema.split(",")))])
-    return packed_texts(docs).join(spans, "doc_id", "left").mapInArrow(cut, f"doc_id long, {schema}")
+    return packed_texts(docs).join(spans.hint("merge"), "doc_id", "left").mapInArrow(cut, f"doc_id long, {schema}")
 
 
 def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

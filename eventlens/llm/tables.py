@@ -62,8 +62,8 @@ def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
     return total.reshape(-1)
 
 
-def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose first column is not in ``keys``, to move less through a later join.
+def key_filter(keys: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function that drops most rows of a batch whose first column is not in that of ``keys``, to move less through a later join.
 
     The filter has a fixed size, so it lets some others pass; it never drops a
     row that is wanted.  Both first columns are long.
@@ -72,13 +72,14 @@ def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
     def hashes(batch):
         return mix(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
 
-    wanted = rows.sparkSession.sparkContext.broadcast(hashed_counts(keys, lambda batch: [hashes(batch)]) > 0)
+    wanted = keys.sparkSession.sparkContext.broadcast(hashed_counts(keys, lambda batch: [hashes(batch)]) > 0)
+    return lambda batch: batch.filter(pa.array(wanted.value[(hashes(batch) >> np.uint64(44)).astype(np.int64)]))
 
-    def passing(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(wanted.value[(hashes(batch) >> np.uint64(44)).astype(np.int64)]))
 
-    return rows.mapInArrow(passing, rows.schema)
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those that :func:`key_filter` can tell are not in ``keys``."""
+    passing = key_filter(keys)
+    return rows.mapInArrow(lambda batches: map(passing, batches), rows.schema)
 
 
 def components(links: DataFrame) -> DataFrame:
