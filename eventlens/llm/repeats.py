@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.hashing import text_slices
-from eventlens.llm.tables import key_filter, written
+from eventlens.llm.tables import written
 
 _RUN = np.dtype([("key", "<u8"), ("same", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i4")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -159,8 +159,8 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
 
     still_open = found.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("open"))
     rest = (
-        packed_texts(docs, key_filter(still_open.select("doc_id")))
-        .join(still_open.hint("merge"), "doc_id")
+        packed_texts(docs)
+        .join(still_open.hint("merge"), "doc_id")  # see packed_texts
         .mapInArrow(open_up, "key long, doc_id long, start long, windows binary")
         .repartition(parts, "key")
         .sortWithinPartitions("key")
