@@ -12,6 +12,7 @@ different documents meet and are verified.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -117,7 +118,7 @@ def _compare(keys, packed):
     return run, place, mix(raw.reshape(-1).view("<u8")) ^ mix(keys.view(np.uint64))[run]
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = 35, keep_first: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = 35, keep_first: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word covered by a window of ``window_words`` words that also starts elsewhere.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256, kept_text``: the digest
@@ -125,11 +126,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     original text without the removed words.  With ``keep_first`` the first
     copy of each window, by id and place, stays.  Words are split at ASCII white
     space and compared as they are.  Null texts count as empty; repeated rows
-    are copies of each other, but one document with ``keep_first``; other
-    columns are ignored.
+    are copies of each other, but one document with ``keep_first``.  Columns
+    named in ``carry`` come back in a struct ``carried``, which saves a join;
+    others are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    spans = repeated_spans(texts, Scan(window_words, _runs(window_words), _pack(window_words), _compare), keep_first)
+    texts = [F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")]
+    whole = docs.select(*texts, *([F.struct(*carry).alias("carried")] if carry else []))
+    spans = repeated_spans(docs.select(*texts), Scan(window_words, _runs(window_words), _pack(window_words), _compare), keep_first)
 
     def result(text, found):
         data = np.frombuffer(text, dtype=np.uint8)
@@ -141,4 +144,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             at = b
         return {"n_words": len(starts), "n_removed": int((found[:, 1] - found[:, 0]).sum()), "kept_sha256": hashlib.sha256(b" ".join(kept)).hexdigest(), "kept_text": b"".join(pieces).decode()}
 
-    return cut_out(texts, spans, result, "n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return cut_out(whole, spans, result, "n_words long, n_removed long, kept_sha256 string, kept_text string")

@@ -21,6 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.llm.hashing import text_slices
 from eventlens.llm.tables import written
@@ -173,6 +174,7 @@ def repeated_spans(docs: DataFrame, scan: Scan, keep_first: bool) -> DataFrame:
 def packed_texts(docs: DataFrame, passing: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch) -> DataFrame:
     """``doc_id, packed``: each text compressed in UTF-8, to move less through a shuffle; null is empty.
 
+    Columns of ``docs`` after these two go along as they are.
     Each Python step of a task needs a process of its own, which keeps its
     memory.  So ``passing`` may drop rows in this step, and joins that lead to
     another one should shuffle (``hint("merge")``), which ends the task here.
@@ -181,13 +183,17 @@ def packed_texts(docs: DataFrame, passing: Callable[[pa.RecordBatch], pa.RecordB
     def pack(batches):
         coder = zstandard.ZstdCompressor(level=1)
         for batch in map(passing, batches):
-            yield pa.record_batch({"doc_id": batch.column(0), "packed": pa.array([coder.compress((x.as_py() or "").encode()) for x in batch.column(1)], pa.binary())})
+            packed = pa.array([coder.compress((x.as_py() or "").encode()) for x in batch.column(1)], pa.binary())
+            yield pa.record_batch([batch.column(0), packed, *batch.columns[2:]], names=["doc_id", "packed", *batch.schema.names[2:]])
 
-    return docs.mapInArrow(pack, "doc_id long, packed binary")
+    return docs.mapInArrow(pack, T.StructType([*T.StructType.fromDDL("doc_id long, packed binary"), *docs.schema[2:]]))
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, result: Callable[[bytes, np.ndarray], dict], schema: str) -> DataFrame:
-    """Apply ``result(text, spans)`` to every text with its merged spans; gives ``doc_id`` and the columns of ``schema``."""
+    """Apply ``result(text, spans)`` to every text with its merged spans; gives ``doc_id`` and the columns of ``schema``.
+
+    Columns of ``docs`` after id and text follow as they are.
+    """
     names = [c.strip().split()[0] for c in schema.split(",")]
 
     def cut(batches):
@@ -201,10 +207,15 @@ def cut_out(docs: DataFrame, spans: DataFrame, result: Callable[[bytes, np.ndarr
                     ranges["start"], ranges["end"] = found.values.field("start").to_numpy(), found.values.field("end").to_numpy()
                 merged = _merged(ranges)
                 rows.append({"doc_id": doc} | result(reader.decompress(packed), np.stack([merged["start"], merged["end"]], axis=1)))
-            yield from pa.Table.from_pylist(rows, schema=target).to_batches()
+            table = pa.Table.from_pylist(rows, schema=target)
+            for name in others:
+                table = table.append_column(name, batch.column(batch.schema.get_field_index(name)))
+            yield from table.to_batches()
 
     target = pa.schema([("doc_id", pa.int64()), *((n, {"long": pa.int64(), "string": pa.string()}[c.split()[1]]) for n, c in zip(names, schema.split(",")))])
-    return packed_texts(docs).join(spans.hint("merge"), "doc_id", "left").mapInArrow(cut, f"doc_id long, {schema}")
+    others = docs.columns[2:]
+    joined = packed_texts(docs).join(spans.hint("merge"), "doc_id", "left").select("doc_id", "packed", "spans", *others)
+    return joined.mapInArrow(cut, T.StructType([*T.StructType.fromDDL(f"doc_id long, {schema}"), *docs.schema[2:]]))
 
 
 def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
