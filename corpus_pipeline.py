@@ -40,9 +40,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more that an earlier document holds; drop what is then empty."""
-    cut = repeated_passages.remove_repeated_passages(docs, window_words=35, keep_first=True)
-    left = cut.where("n_removed = 0 OR n_removed < n_words").select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(left, "doc_id").select([F.col(c).cast(docs.schema[c].dataType) for c in docs.columns])
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = repeated_passages.remove_repeated_passages(docs, window_words=35, keep_first=True, carry=others)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text")} | {c: F.col("carried")[c] for c in others}
+    return cut.where("n_removed = 0 OR n_removed < n_words").select([new[f.name].cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
