@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.parsing import parse_log_time, split_dropping_trailing
 from eventlens.operators.dedup import one_per_seq
 from eventlens.operators.ranking import top_k
+from eventlens.operators.sequence import Chunking, plan_chunks, previous_within_key
 from eventlens.operators.windows import sliding_counts
 
 MIN_FIELDS = 7
@@ -61,3 +62,20 @@ def hot_urls(lines: DataFrame, k: int = 3, size: int = 600, slide: int = 5) -> D
     counts = url_window_counts(lines, size, slide)
     ranked = top_k(counts, ["window_end"], [F.col("hits").desc(), F.col("url").asc()], k)
     return ranked.select("window_end", "rank", "url", "hits")
+
+
+def next_pages(lines: DataFrame, gap_s: int = 1800, chunking: Chunking | None = None) -> DataFrame:
+    """Moves from page to page of the same address: ``page, next_page, moves, visitors``.
+
+    A page is a URL without its query string.  A request more than ``gap_s``
+    seconds after the address's previous one starts a new visit instead of
+    making a move.  Requests are read in chunks of time, so a crawler's are
+    spread over many tasks.
+    """
+    valid = parse_access_log(lines).where(F.col("reason").isNull())
+    valid = valid.select("seq", "ip", F.unix_seconds("ts").alias("ts_s"), F.substring_index("url", "?", 1).alias("page"))
+    chunking = chunking or plan_chunks(valid, "ts_s")
+    followed = previous_within_key(one_per_seq(valid), ["ip"], ["ts_s", "seq"], chunking, ["ts_s", "page"])
+    moves = followed.where(F.col("ts_s") - F.col("prev.ts_s") <= gap_s)
+    by_visitor = moves.groupBy(F.col("prev.page").alias("page"), F.col("page").alias("next_page"), "ip").agg(F.count("*").alias("moves"))
+    return by_visitor.groupBy("page", "next_page").agg(F.sum("moves").alias("moves"), F.count("*").alias("visitors"))

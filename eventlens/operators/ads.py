@@ -8,16 +8,16 @@ as stored, so case, spaces and underscores matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.epoch import day_of_epoch_seconds
+from eventlens.functions.epoch import day_of_epoch_seconds, floor_to
 from eventlens.operators.dedup import one_per_seq
 from eventlens.operators.sequence import Chunking, plan_chunks, rank_within_key
 from eventlens.operators.windows import sliding_counts
 
 CAP_THRESHOLD = 100
-HOUR = 3600
+HOUR, DAY = 3600, 86400
 SLIDE = 5
 CAP_KEYS = ["province", "ad_id", "day"]
 
@@ -103,3 +103,22 @@ def ad_clicks_capped(statuses: DataFrame, size: int = HOUR, slide: int = SLIDE)
     """Sliding-window counts per province and ad over the clicks the cap lets pass."""
     passed = statuses.where(F.col("status") == "pass")
     return sliding_counts(passed, "ts_s", ["province", "ad_id"], size, slide, "clicks")
+
+
+def ad_click_spikes(ad_clicks: DataFrame, least_clicks: int = CAP_THRESHOLD, factor: float = 3) -> DataFrame:
+    """Hours in which an ad gets at least ``factor`` times its usual clicks from a province, and ``least_clicks``.
+
+    Returns ``province, ad_id, hour_start, clicks, usual, clickers``.  ``usual``
+    is the mean over the 24 hours before, in which hours without clicks count as
+    0; a pair's first 24 hours have nothing to be compared with.  Clicks are
+    folded per user and hour first, so a click farm leaves a few rows.
+    """
+    pair = ["province", "ad_id"]
+    by_user = countable_clicks(ad_clicks).groupBy(*pair, floor_to("ts_s", HOUR).alias("hour_start"), "user_id").agg(F.count("*").alias("clicks"))
+    hours = by_user.groupBy(*pair, "hour_start").agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("clickers"))
+    by_hour = Window.partitionBy(*pair).orderBy("hour_start")
+    before = F.coalesce(F.sum("clicks").over(by_hour.rangeBetween(-DAY, -1)), F.lit(0))
+    hours = hours.withColumn("before", before).withColumn("first", F.first("hour_start").over(by_hour))
+    # Multiplied out, so that no rounded quotient is compared.
+    spikes = hours.where((F.col("clicks") >= least_clicks) & (F.col("clicks") * 24 >= F.col("before") * factor) & (F.col("hour_start") - F.col("first") >= DAY))
+    return spikes.select(*pair, "hour_start", "clicks", (F.col("before") / 24).alias("usual"), "clickers")

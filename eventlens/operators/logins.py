@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.dedup import one_per_seq
+from eventlens.operators.graph import connected_components
 from eventlens.operators.sequence import Chunking, latest_within_key, plan_chunks, previous_within_key, rank_within_key
 
 FAIL, SUCCESS = "fail", "success"
@@ -76,3 +77,21 @@ def account_takeovers(login_events: DataFrame, least_failures: int = 2, max_gap_
     return bursts.where(F.col("success") & ~F.col("starts") & (failures >= least_failures)).select(
         "user_id", "seq", "ts_s", "ip", failures.alias("failures"), F.col("first.ts_s").alias("first_fail_ts_s")
     )
+
+
+def account_rings(login_events: DataFrame) -> DataFrame:
+    """Accounts tied together by successful sign-ins from shared addresses, directly or through others.
+
+    Returns ``user_id, ring_id, accounts, addresses``; ``ring_id`` is the ring's
+    smallest account.  Each account of an address is linked to the smallest one
+    there, so an address shared by many gives one link per account, not all pairs.
+    """
+    known = (F.col("event_type") == SUCCESS) & F.col("user_id").isNotNull() & F.col("ip").isNotNull()
+    used = login_events.where(known).select("user_id", "ip").distinct()
+    first = used.groupBy("ip").agg(F.min("user_id").alias("first"))
+    links = used.join(first, "ip").where("user_id <> first").select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    members = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("ring_id")).checkpoint()
+    # All accounts of an address are in one ring, so the smallest one stands for the address.
+    addresses = first.withColumnRenamed("first", "user_id").join(members, "user_id").groupBy("ring_id").agg(F.count("*").alias("addresses"))
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("accounts")).join(addresses, "ring_id")
+    return members.join(sizes, "ring_id").select("user_id", "ring_id", "accounts", "addresses")

@@ -1,4 +1,4 @@
-"""What shoppers do over time: visits, and the products that they look at together.
+"""What shoppers do over time: visits, products looked at together, open carts and returning on later days.
 
 Input is the click stream (``seq, user_id, item_id, category_id, behavior, ts_s``).
 """
@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.epoch import floor_div
+from eventlens.functions.epoch import day_of_epoch_seconds, floor_div
 from eventlens.operators.dedup import one_per_seq
 from eventlens.operators.ranking import top_k
 
-PAGE_VIEW, PURCHASE = "pv", "buy"
+PAGE_VIEW, CART, PURCHASE = "pv", "cart", "buy"
 DAY = 86400
 
 
@@ -62,3 +62,36 @@ def related_items(behavior: DataFrame, k: int = 10, block_items: int = 512) -> D
     pairs = one.join(other, ["user_id", "day", "block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
     both = pairs.select(F.inline(F.array(*(F.struct(F.col(x).alias("item_id"), F.col(y).alias("related_item_id")) for x, y in ("ab", "ba")))), "together")
     return top_k(both, ["item_id"], [F.col("together").desc(), F.col("related_item_id").asc()], k).select("item_id", "rank", "related_item_id", "together")
+
+
+def abandoned_carts(behavior: DataFrame) -> DataFrame:
+    """Products that a shopper put in the cart and has not bought at that time or later.
+
+    Returns ``user_id, item_id, first_cart_ts_s, last_cart_ts_s, carts`` over the
+    open cart events.  Only the latest purchase of a product can close them all,
+    so each cart event is compared with that one alone.
+    """
+    known = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts_s").isNotNull()
+    rows = behavior.where(F.col("behavior").isin(CART, PURCHASE) & known)
+    carted = one_per_seq(rows.where(F.col("behavior") == CART).select("seq", "user_id", "item_id", "ts_s"))
+    times = carted.groupBy("user_id", "item_id", "ts_s").agg(F.count("*").alias("carts"))
+    bought = rows.where(F.col("behavior") == PURCHASE).groupBy("user_id", "item_id").agg(F.max("ts_s").alias("bought"))
+    still_open = times.join(bought, ["user_id", "item_id"], "left").where("bought IS NULL OR ts_s > bought")
+    return still_open.groupBy("user_id", "item_id").agg(
+        F.min("ts_s").alias("first_cart_ts_s"), F.max("ts_s").alias("last_cart_ts_s"), F.sum("carts").alias("carts")
+    )
+
+
+def user_retention(behavior: DataFrame) -> DataFrame:
+    """How many shoppers first seen on a day were active on each later day: ``cohort_day, day_no, cohort_size, active``.
+
+    Times at or below 0 come from reset clocks and are left out.  A user is
+    folded to the set of their active days, which the calendar bounds, however
+    many events they have.
+    """
+    seen = behavior.where(F.col("user_id").isNotNull() & (F.col("ts_s") > 0))
+    users = seen.groupBy("user_id").agg(F.collect_set(day_of_epoch_seconds("ts_s")).alias("days"))
+    days = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    active = days.groupBy("cohort_day", F.date_diff("day", "cohort_day").cast("long").alias("day_no")).agg(F.count("*").alias("active"))
+    size = F.max(F.when(F.col("day_no") == 0, F.col("active"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "day_no", size.alias("cohort_size"), "active")

@@ -6,8 +6,10 @@ rising_alarm, route_by_tags, word_count,
 ingest_behavior, ingest_ad_clicks, ingest_logins, ingest_marketing,
 ingest_sensors, ingest_access_log, sliding_unique_visitors,
 hot_items_by_category, user_sessions, related_items, channel_funnel,
-account_takeovers, click_cap_by_user, and ad_conversions, which also takes
-``--behavior``, the shop click feed.
+account_takeovers, account_rings, abandoned_carts, user_retention, next_pages,
+ad_click_spikes, click_cap_by_user, daily_item_totals (adds one delivery of the
+click feed to the stored table), user_profiles (``--input`` is the folder of all
+feeds), and ad_conversions, which also takes ``--behavior``, the shop click feed.
 """
 
 from __future__ import annotations
@@ -42,6 +44,13 @@ JOBS = {
     "related_items": lambda s, i, o: jobs.run_table(s, "related_items", i, o),
     "channel_funnel": lambda s, i, o: jobs.run_table(s, "channel_funnel", i, o),
     "account_takeovers": lambda s, i, o: jobs.run_table(s, "account_takeovers", i, o),
+    "account_rings": lambda s, i, o: jobs.run_table(s, "account_rings", i, o),
+    "abandoned_carts": lambda s, i, o: jobs.run_table(s, "abandoned_carts", i, o),
+    "user_retention": lambda s, i, o: jobs.run_table(s, "user_retention", i, o),
+    "next_pages": lambda s, i, o: jobs.run_table(s, "next_pages", i, o),
+    "ad_click_spikes": lambda s, i, o: jobs.run_table(s, "ad_click_spikes", i, o),
+    "user_profiles": jobs.run_user_profiles,
+    "daily_item_totals": jobs.run_daily_item_totals,
     "click_cap_by_user": jobs.run_click_cap_by_user,
     "ad_conversions": jobs.run_ad_conversions,
 }
@@ -50,7 +59,7 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m eventlens.plans", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="feed table (parquet) or folder of text files")
+    parser.add_argument("--input", required=True, help="feed table (parquet), or folder of text files or feeds")
     parser.add_argument("--behavior", help="shop click feed, for ad_conversions")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")

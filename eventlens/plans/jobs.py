@@ -18,13 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import access, ads, conversions, ingest, logins, marketing, sensors, shoppers, text, traffic
+from eventlens.operators import access, ads, conversions, ingest, item_totals, logins, marketing, profiles, sensors, shoppers, text, traffic
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import plan_chunks
 from eventlens.operators.windows import sliding_counts
 from eventlens.sinks.kv import write_hash
 from eventlens.sinks.tables import new_run_id, write_version
-from eventlens.sources.feeds import FEED_SCHEMAS
+from eventlens.sources.feeds import FEED_SCHEMAS, read_feed
 from eventlens.sources.text import read_lines
 
 
@@ -171,6 +171,11 @@ _TABLES = {
     "related_items": ("user_behavior", shoppers.related_items),
     "channel_funnel": ("marketing_events", conversions.channel_funnel),
     "account_takeovers": ("login_events", logins.account_takeovers),
+    "account_rings": ("login_events", logins.account_rings),
+    "abandoned_carts": ("user_behavior", shoppers.abandoned_carts),
+    "user_retention": ("user_behavior", shoppers.user_retention),
+    "next_pages": ("access_log", access.next_pages),
+    "ad_click_spikes": ("ad_clicks", ads.ad_click_spikes),
 }
 
 
@@ -199,6 +204,19 @@ def run_ad_conversions(
     run.write(conversions.ad_conversions(clicks, spark.read.parquet(credited)), "ad_conversions")
 
 
+def run_user_profiles(
+    spark: SparkSession, feeds_dir: str, output: str, run_id: str | None = None
+) -> None:
+    """One profile per person, from the feeds ``<feeds_dir>/<feed>.parquet`` -> ``<output>/user_profiles``."""
+    feeds = [read_feed(spark, feeds_dir, name) for name in ("user_behavior", "ad_clicks", "login_events", "marketing_events")]
+    _Run(output, run_id).write(profiles.user_profiles(*feeds), "user_profiles")
+
+
+def run_daily_item_totals(spark: SparkSession, input_path: str, output: str) -> None:
+    """Add one delivery of the shop click feed to the totals kept in ``<output>/daily_item_totals``."""
+    item_totals.load_delivery(_feed(spark, input_path, "user_behavior"), os.path.join(output, "daily_item_totals"))
+
+
 _INGEST = {
     "user_behavior": ingest.ingest_behavior,
     "ad_clicks": ingest.ingest_ad_clicks,

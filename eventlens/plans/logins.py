@@ -21,3 +21,8 @@ def login_failures_arrival(spark: SparkSession, in_dir: str) -> DataFrame:
 def account_takeovers(spark: SparkSession, in_dir: str) -> DataFrame:
     """Sign-ins that succeed right after two or more quick failures."""
     return logins.account_takeovers(read_feed(spark, in_dir, "login_events"))
+
+
+def account_rings(spark: SparkSession, in_dir: str) -> DataFrame:
+    """Groups of accounts tied together by shared sign-in addresses."""
+    return logins.account_rings(read_feed(spark, in_dir, "login_events"))

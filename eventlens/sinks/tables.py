@@ -91,7 +91,7 @@ def batch_folders(spark: SparkSession, table: str) -> dict[int, str]:
     return dict(sorted(found.items()))
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch of ``table`` once, also if an earlier try was cut off.
 
     Every try has a folder of its own, and :func:`read_batches` takes one
@@ -100,12 +100,19 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """
     batch = f"{table.rstrip('/')}/batch_id={batch_id}"
     if not _complete_tries(df.sparkSession, batch):
-        df.write.parquet(f"{batch}/try={uuid.uuid4().hex}")
+        df.write.partitionBy(*partition_by).parquet(f"{batch}/try={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All complete micro-batches of a table written by :func:`write_batch`, with their ``batch_id``."""
+def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """All complete micro-batches of a table written by :func:`write_batch`, with their ``batch_id``.
+
+    With a ``schema``, a table that holds no row or no batch yet is empty
+    instead of an error.
+    """
     folders = batch_folders(spark, table)
-    if not folders:
+    if not folders and schema is None:
         raise FileNotFoundError(f"no complete batch under {table}")
-    return spark.read.option("basePath", table).parquet(*folders.values()).drop("try")
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    reader = spark.read.option("basePath", table)
+    return (reader.schema(f"{schema}, batch_id int, try string") if schema else reader).parquet(*folders.values()).drop("try")
