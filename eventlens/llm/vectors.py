@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
 A vector is compared in its nearest cell and visits every other cell whose
-centre is almost as near, so neighbours that a border separates still meet.
+border is near enough, so neighbours that a border separates still meet.
+Visitors are compared with the vectors at home in a cell, not with each other.
 Cells larger than a block are compared block by block, each pair of blocks in
 a task of its own.  Tasks return counts and a few tree links, never all pairs.
 """
@@ -28,9 +29,24 @@ def fit_centres(vectors: np.ndarray, cells: int, passes: int = 10) -> np.ndarray
     return centres
 
 
+def cells_visited(vectors: np.ndarray, centres: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest cell of each unit vector, and for every cell whether the vector visits it.
+
+    Two linked vectors are at most ``sqrt(2 - 2 * least_cosine)`` apart, so if a
+    border lies between them, one of them is within half of that from it.  A
+    vector visits every cell whose border with its own is as near as that:
+    then of each linked pair, one visits the cell of the other.
+    """
+    near = vectors @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    reach = (2 - 2 * least_cosine) ** 0.5 / 2
+    return home, near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-7
+
+
 def near_duplicate_vectors(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least_cosine: float = 0.93,
-    cell_rows: int = 2000, sample_rows: int = 50_000, slack: float | None = None, block_rows: int = 1024,
+    cell_rows: int = 2000, sample_rows: int = 50_000, block_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
@@ -39,12 +55,9 @@ def near_duplicate_vectors(
     empty, zero or hold null or non-finite components, and rows without a
     label, link with nothing; only vectors of equal dimension are compared.
     Equal vectors are one node with a count, so copies cost nothing.  The cells
-    are fitted on at most ``sample_rows`` vectors; every vector is compared.
-    ``slack`` is how much lower than its best the cosine to a centre may be for
-    a vector to visit that cell too.  By default it is the distance of two
-    vectors that are just linked, with which every such pair shares a cell.
+    are fitted on at most ``sample_rows`` vectors; every vector is compared with
+    all that it may be linked with, so no link is lost.
     """
-    slack = (2 - 2 * least_cosine) ** 0.5 + 1e-9 if slack is None else slack
     spark = rows.sparkSession
     table = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = F.col("label").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
@@ -61,12 +74,12 @@ def near_duplicate_vectors(
         for batch in batches:
             for size in {len(v) for v in batch.column(3).to_pylist()}:
                 part = batch.filter(pa.array([len(v) == size for v in batch.column(3).to_pylist()]))
-                near = _unit(np.stack(part.column(3).to_numpy(zero_copy_only=False))) @ shared.value[size].T
-                row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - slack)
+                _, visits = cells_visited(_unit(np.stack(part.column(3).to_numpy(zero_copy_only=False))), shared.value[size], least_cosine)
+                row, cell = np.nonzero(visits)
                 took = part.take(pa.array(row))
-                yield pa.record_batch([took.column(0), took.column(1), took.column(2), took.column(3), pa.array([f"{size}/{c}" for c in cell]), pa.array(near.argmax(axis=1)[row] == cell)], names=["node", "copies", "label", "v", "cell", "home"])
+                yield pa.record_batch([took.column(0), took.column(1), took.column(2), took.column(3), pa.array([f"{size}/{c}" for c in cell])], names=["node", "copies", "label", "v", "cell"])
 
-    placed = written(nodes.select("node", "copies", "label", "v").mapInArrow(assign, "node long, copies long, label string, v array<double>, cell string, home boolean"), "cells")
+    placed = written(nodes.select("node", "copies", "label", "v").mapInArrow(assign, "node long, copies long, label string, v array<double>, cell string"), "cells")
     blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     pairs = (
         placed.join(blocks, ["label", "cell"])
@@ -76,19 +89,20 @@ def near_duplicate_vectors(
     )
 
     def compare(key, table):
-        """Links of each node to nodes of the pair of blocks, counted in the first cell that both are in."""
+        """Links of each node to nodes of the pair of blocks, counted in the first cell where one is at home and the other too or visiting."""
         _, cell, one, two = (k.as_py() for k in key)
         size, cell = map(int, cell.split("/"))
         v = _unit(np.stack(table["v"].to_numpy()))
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
-        near = v @ shared.value[size].T
-        visits = near >= near.max(axis=1, keepdims=True) - slack
+        home, visits = cells_visited(v, shared.value[size], least_cosine)
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        linked = v[left] @ v[right].T >= least_cosine
-        linked &= node[left][:, None] != node[right][None, :]
-        a, b = np.nonzero(linked)
-        a, b = left[a], right[b]
-        fresh = (visits[a] & visits[b]).argmax(axis=1) == cell if len(a) else np.zeros(0, dtype=bool)
+        found = []
+        for some, others in ((left[home[left] == cell], right), (left[home[left] != cell], right[home[right] == cell])):
+            a, b = np.nonzero(v[some] @ v[others].T >= least_cosine)
+            found.append((some[a], others[b]))
+        a, b = map(np.concatenate, zip(*found))
+        meets = lambda x, y: np.where(visits[x, home[y]], home[y], len(visits[0]))
+        fresh = (node[a] != node[b]) & (np.minimum(meets(a, b), meets(b, a)) == cell)
         a, b = a[fresh], b[fresh]
         links = np.bincount(a, weights=copies[b], minlength=len(node))
         if one != two:

@@ -187,10 +187,20 @@ def test_vector_links_equal_all_pairs(spark, block_rows):
     v = {i: (np.array(x) / np.linalg.norm(x), k) for i, x, k in rows if i <= 200}
     links = [(a, b) for a in v for b in v if a != b and v[a][1] == v[b][1] and v[a][0] @ v[b][0] >= 0.93]
     group = brute_force.components([r[0] for r in rows], links)
-    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=20, slack=0.3, block_rows=block_rows)
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=20, block_rows=block_rows)
     assert {tuple(r) for r in got.collect()} == {(i, sum(a == i for a, _ in links), group[i]) for i, *_ in rows}
 
 
+def test_of_two_linked_vectors_one_visits_the_other():
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(40, 32))[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 32)) * rng.choice([0.1, 0.2, 0.4], (1500, 1))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    home, visits = vectors.cells_visited(v, vectors.fit_centres(v, 60), 0.93)
+    a, b = np.nonzero(v @ v.T >= 0.93)
+    assert (visits[a, home[b]] | visits[b, home[a]]).all() and len(a) > 5000
+    assert visits.sum(axis=1).mean() < 15
+
+
 def test_linked_vectors_on_either_side_of_a_border_meet(spark):
     angles = np.radians([*np.linspace(-1, 1, 20), 14.5, 35.5, *np.linspace(49, 51, 20)])
     v = np.stack([np.cos(angles), np.sin(angles)], axis=1)
