@@ -31,7 +31,8 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     ``original`` is the largest id among pages with an equal payload of at
     least ``least_bytes``; null for smaller payloads and those without a copy.
-    Null payloads are empty; copies with the same id are each an original.
+    Null payloads are empty; copies with the same id are each an original.  A
+    page without an id can be a copy of another one, but never an original.
     """
     table = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
     shared = table.where(F.length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -121,6 +122,12 @@ def seek_table(file) -> list[tuple[int, int, int]]:
     return out
 
 
+def _page_id(record_id: str) -> int | None:
+    """The page in a bracketed record id; pages without an id are written as ``None``."""
+    page = record_id[1:-1].removeprefix(_RECORD_ID)
+    return None if page == "None" else int(page)
+
+
 def parse_record(data: bytes) -> dict:
     """Headers and payload of one record."""
     head, _, block = data.partition(b"\r\n\r\n")
@@ -128,11 +135,11 @@ def parse_record(data: bytes) -> dict:
     http, _, payload = block[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
     return {
-        "page_id": int(headers["WARC-Record-ID"][1:-1].removeprefix(_RECORD_ID)),
+        "page_id": _page_id(headers["WARC-Record-ID"]),
         "record_type": headers["WARC-Type"],
         "payload_bytes": size,
         "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:") if headers["WARC-Type"] == "revisit" else hashlib.sha1(payload).hexdigest(),
-        "refers_to": int(headers["WARC-Refers-To"][1:-1].removeprefix(_RECORD_ID)) if "WARC-Refers-To" in headers else None,
+        "refers_to": _page_id(headers["WARC-Refers-To"]) if "WARC-Refers-To" in headers else None,
         "payload": payload,
     }
 

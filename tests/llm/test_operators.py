@@ -170,12 +170,13 @@ def test_items_without_template_windows_are_found_word_for_word(spark, item):
 
 
 def test_archives_return_what_was_written(spark, tmp_path):
-    pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None)], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(1, "http://a b", "x" * 1000), (2, None, "x" * 1000), (3, "u", "é"), (4, "v", "é"), (5, "w", None), (None, "n", "x" * 1000)], "page_id long, url string, html string")
     index = archives.write_archives(archives.plan_records(pages), f"file://{tmp_path}", frame_bytes=1500)
     got = {r["page_id"]: tuple(r)[1:] for r in archives.read_records(index, with_payload=True).collect()}
     sha = lambda b: hashlib.sha1(b).hexdigest()
     assert got[1] == (1000, sha(b"x" * 1000), "revisit", 2, b"") and got[2] == (1000, sha(b"x" * 1000), "response", None, b"x" * 1000)
     assert got[3][:4] == got[4][:4] == (2, sha("é".encode()), "response", None) and got[5] == (0, sha(b""), "response", None, b"")
+    assert got[None] == (1000, sha(b"x" * 1000), "revisit", 2, b"")
 
 
 @pytest.mark.parametrize("block_rows", [1024, 7])
