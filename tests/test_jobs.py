@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from eventlens.operators.item_totals import daily_totals, item_events, read_totals
 from eventlens.plans import ads as ad_queries
 from eventlens.plans import jobs
 from eventlens.plans import sensors as sensor_queries
 from eventlens.plans import text as text_queries
+from eventlens.plans import traffic as traffic_queries
 from eventlens.plans.__main__ import main
 from eventlens.sinks.tables import latest_version, read_latest
 from eventlens.sources.feeds import feed_path
@@ -67,3 +69,14 @@ def test_purchases_are_written_with_the_click_that_they_are_credited_to(spark, d
     _same(read_latest(spark, str(tmp_path / "ad_conversions")), ad_queries.ad_conversions(spark, in_dir))
     credited = read_latest(spark, str(tmp_path / "credited"))
     assert credited.where("ts_s - click_ts_s NOT BETWEEN 0 AND 86400").isEmpty() and credited.select("seq").distinct().count() == credited.count() > 0
+
+
+def test_profiles_and_stored_totals_via_command_line(spark, data_root, tmp_path):
+    in_dir = os.path.join(data_root, "sf0.001")
+    main(["user_profiles", "--input", in_dir, "--output", str(tmp_path)])
+    _same(read_latest(spark, str(tmp_path / "user_profiles")), traffic_queries.user_profiles(spark, in_dir))
+    clicks = feed_path(in_dir, "user_behavior")
+    for _ in range(2):  # the same delivery twice
+        main(["daily_item_totals", "--input", clicks, "--output", str(tmp_path)])
+    totals = daily_totals(item_events(spark.read.parquet(clicks)))
+    _same(read_totals(spark, str(tmp_path / "daily_item_totals")), totals)
