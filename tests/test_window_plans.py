@@ -15,7 +15,7 @@ def click(seq, ts_s):
     return (seq, 5, seq % 3, "north", "town", ts_s)  # made-up ad click
 
 
-@pytest.mark.parametrize("capped", [False])
+@pytest.mark.parametrize("capped", [False, True])
 def test_windows_are_neither_moved_nor_added_up_once_written_out(spark, capped):
     clicks = spark.createDataFrame([click(i, DAY + i) for i in range(30)], FEED_SCHEMAS["ad_clicks"])
     counts = ads.ad_clicks_capped(ads.click_cap(clicks)) if capped else ads.ad_clicks_by_province(clicks)
