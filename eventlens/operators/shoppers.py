@@ -45,21 +45,27 @@ def user_sessions(behavior: DataFrame, gap_s: int = 1800) -> DataFrame:
     )
 
 
-def related_items(behavior: DataFrame, k: int = 10, block_items: int = 512) -> DataFrame:
+def related_items(behavior: DataFrame, k: int = 10, block_items: int = 512, pairs_per_task: int = 1 << 21) -> DataFrame:
     """For each item the ``k`` items most often viewed by the same user on the same day.
 
     Returns ``item_id, rank, related_item_id, together``; ``together`` counts
     user-days, and ties go to the smaller related item.  The items of a very
     active user-day are split into blocks of about ``block_items``; every block
-    meets all items of that day in a task of its own.
+    meets all items of that day in a task of its own.  The pairs are far more
+    than the views they are made from, so they are counted first and dealt to as
+    many tasks as give each about ``pairs_per_task``, before and after they meet.
     """
     rows = behavior.where((F.col("behavior") == PAGE_VIEW) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts_s").isNotNull())
     seen = rows.select("user_id", floor_div("ts_s", DAY).alias("day"), "item_id").distinct()
-    blocks = seen.groupBy("user_id", "day").agg(F.count("*").alias("n")).where("n > 1").select("user_id", "day", F.expr(f"n div {block_items} + 1").alias("blocks"))
-    placed = seen.join(blocks, ["user_id", "day"])
+    blocks = seen.groupBy("user_id", "day").agg(F.count("*").alias("n")).where("n > 1").select("user_id", "day", "n", F.expr(f"n div {block_items} + 1").alias("blocks"))
+    n_pairs = blocks.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = max(int(behavior.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_pairs // pairs_per_task + 1)
+    placed = seen.join(blocks.drop("n"), ["user_id", "day"])
     one = placed.select("user_id", "day", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("item_id").alias("a"))
     other = placed.select("user_id", "day", F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("block"), F.col("item_id").alias("b"))
-    pairs = one.join(other, ["user_id", "day", "block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    day = ["user_id", "day", "block"]
+    met = one.repartition(tasks, *day).join(other.repartition(tasks, *day), day).where("a < b").select("a", "b")
+    pairs = met.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("together"))
     both = pairs.select(F.inline(F.array(*(F.struct(F.col(x).alias("item_id"), F.col(y).alias("related_item_id")) for x, y in ("ab", "ba")))), "together")
     return top_k(both, ["item_id"], [F.col("together").desc(), F.col("related_item_id").asc()], k).select("item_id", "rank", "related_item_id", "together")
 
