@@ -23,6 +23,16 @@ def test_full_counters_still_tell_rare_shingles_from_common_ones():
     assert cost[0] < cost[1] < cost[2]
 
 
+def test_shingles_of_a_few_dozen_revisions_cost_more_than_rare_ones():
+    counts = np.full((2, 1 << 20), 100, dtype=np.uint32)
+    counts[1, ::100] = 5000  # Very common shingles, which raise the mean of all counters.
+    revised, rare = shingles_of("amber lantern quartz"), shingles_of("lantern ember quartz")
+    counts[1, _counter(revised[1][:1])] = 100 + 30
+    counts[1, _counter(rare[1][:1])] = 100 + 1
+    rarity = Rarity(*counts, WIDTH)
+    assert rarity.costs(*rare)[0] < rarity.costs(*revised)[0]
+
+
 def test_a_shingle_costs_the_same_in_every_text():
     counts = np.random.default_rng(1).integers(1, 10_000, (2, 1 << 20), dtype=np.uint32)
     rarity = Rarity(*counts, WIDTH)
