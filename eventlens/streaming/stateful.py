click_cap_stream: number the clicks of many ads in one Python call

Symptom: The live click cap spent nearly all its time in Python and took 167 s for a million clicks.
Evidence: Python used 79475 CPU seconds per GB and the JVM 1021. Most province and ad pairs have only a few clicks in a micro-batch, and each pair cost a call with its own data frames.
Fix: Pairs are dealt to 512 groups by hash and each group is numbered in one call. Counters stay per province, ad and day. Checkpoints made before this change can't be continued; start with a new one.
Effect: at 1 GB of input CPU 3507 -> 932 s, shuffle 0.36 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.48 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 84 -> 50 MB; at 6 GB of input CPU 5299 -> 2108 s, shuffle 2.19 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.77 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2783 -> 1169 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.48 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 42 -> 50 MB.

@@ -1,7 +1,7 @@
 """Order-sensitive streaming jobs with per-key state.
 
-Each job groups the stream by its key and runs a ``StatefulProcessor`` with
-``transformWithStateInPandas``.  Within a micro-batch a key's rows are
+Each job groups the stream by its key, or by groups of keys, and runs a
+``StatefulProcessor`` with ``transformWithStateInPandas``.  Within a micro-batch a key's rows are
 gathered and sorted (by ``seq``, the arrival offset, or by event time), then
 walked once against the state carried from earlier batches.  State lives in
 the RocksDB state store under the query checkpoint, so counters and last
@@ -11,8 +11,9 @@ values survive a restart.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from eventlens.sources.topic import PARTITION_BITS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-CAP_OUTPUT = "seq long, user_id long, province string, ad_id long, day date, click_no long, status string, ts timestamp"
+CAP_KEYS = ["province", "ad_id"]
+CAP_OUTPUT = "seq long, user_id long, province string, ad_id long, click_no long, ts timestamp"
 ALERT_OUTPUT = "user_id long, seq long, ts_s long, prev_seq long, prev_ts_s long, gap_s long"
 ALARM_OUTPUT = "sensor_id string, run_start_seq long, run_start long, alarm_ts long"
 
@@ -42,79 +44,76 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def _fresh(batch: pd.DataFrame, newest) -> pd.DataFrame:
-    """A key's new rows in ``seq`` order, replays removed.
+def _fresh(batch: pd.DataFrame, newest, keys: Sequence[str] = ()) -> pd.DataFrame:
+    """New rows in ``seq`` order, replays removed, of one key or of each of ``keys``.
 
     ``seq`` is a position in the feed; above its lowest 48 bits it names the
     partition, within which it only grows.  A replay carries a position already
-    processed.  ``newest``, a map state, holds the last one of each partition:
+    processed.  ``newest``, a map state, holds the last one of each key and partition:
     constant state per key, where a stream-wide dedup would keep every position.
     """
-    batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
-    kept = []
-    for partition, rows in batch.groupby(batch["seq"].to_numpy() >> PARTITION_BITS, sort=True):
-        at = (int(partition),)
-        if newest.containsKey(at):
-            rows = rows[rows["seq"] > newest.getValue(at)[0]]
-        if len(rows):
-            newest.updateValue(at, (int(rows["seq"].iloc[-1]),))
-            kept.append(rows)
-    return pd.concat(kept, ignore_index=True) if kept else batch.iloc[:0]
+    batch = batch.drop_duplicates([*keys, "seq"]).sort_values("seq", kind="stable", ignore_index=True)
+    feeds = batch["seq"].groupby([*(batch[k] for k in keys), batch["seq"].to_numpy() >> PARTITION_BITS], sort=False)
+    before = []
+    for feed, last in feeds.last().items():
+        at = feed if keys else (feed,)
+        known = newest.getValue(at)
+        before.append(known[0] if known else np.iinfo("int64").min)
+        if last > before[-1]:
+            newest.updateValue(at, (last,))
+    return batch[batch["seq"] > np.array(before, dtype="int64")[feeds.ngroup()]].reset_index(drop=True)
 
 
 # --- daily click cap ---------------------------------------------------------------
 
 class ClickCapProcessor(StatefulProcessor):
-    """Numbers a (province, ad) key's clicks per UTC day in arrival order and applies the cap.
+    """Numbers clicks per province, ad and UTC day in arrival order.
 
-    State: a map from epoch day to that day's click count and the day on which
-    its last click arrived.  A counter that has received nothing for
-    ``retention_days`` is evicted.  The clock is the machine's: a date taken
-    from a click could be wrong and would clear the counters of other days.
+    One call takes the clicks of many ads: most have only a few in a
+    micro-batch, and a call costs far more than numbering them.
+
+    State: a map from province, ad and epoch day to that day's click count and
+    the day on which its last click arrived.  Once a day, counters that have
+    received nothing for ``retention_days`` are evicted.  The clock is the
+    machine's: a date taken from a click could be wrong and would clear the
+    counters of other days.
     """
 
-    def __init__(self, threshold: int, retention_days: int):
-        self.threshold = threshold
+    def __init__(self, retention_days: int):
         self.retention_days = retention_days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "day long", "n long, arrived long")
-        self.newest = handle.getMapState("newest", "partition long", "seq long")
+        self.counts = handle.getMapState("counts", "province string, ad_id long, day long", "n long, arrived long")
+        self.newest = handle.getMapState("newest", "province string, ad_id long, partition long", "seq long")
+        self.cleared = handle.getValueState("cleared", "day long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _fresh(_concat(rows), self.newest)
+        batch = _fresh(_concat(rows), self.newest, CAP_KEYS)
         if batch.empty:
             return
-        numbers = pd.Series(0, index=batch.index, dtype="int64")
         today = int(time.time() // 86400)
-        for day, idx in batch.groupby("day_index", sort=True).groups.items():
-            before = self.counts.getValue((int(day),))[0] if self.counts.containsKey((int(day),)) else 0
-            numbers[idx] = before + pd.RangeIndex(1, len(idx) + 1).to_numpy()
-            self.counts.updateValue((int(day),), (int(before + len(idx)), today))
-        for day in [d[0] for d, (_, arrived) in self.counts.iterator() if arrived < today - self.retention_days]:
-            self.counts.removeKey((day,))
-        status = pd.Series("blocked", index=batch.index)
-        status[numbers < self.threshold] = "pass"
-        status[numbers == self.threshold] = "alert"
-        yield pd.DataFrame(
-            {
-                "seq": batch["seq"],
-                "user_id": batch["user_id"],
-                "province": batch["province"],
-                "ad_id": batch["ad_id"],
-                "day": batch["day"],
-                "click_no": numbers,
-                "status": status,
-                "ts": batch["ts"],
-            }
-        )
+        days = batch.groupby([*CAP_KEYS, "day_index"], sort=False)
+        before = []
+        for day, n in days.size().items():
+            known = self.counts.getValue(day)
+            before.append(known[0] if known else 0)
+            self.counts.updateValue(day, (before[-1] + n, today))
+        self._clear(today)
+        yield batch.assign(click_no=np.array(before)[days.ngroup()] + days.cumcount() + 1)
+
+    def _clear(self, today: int) -> None:
+        if self.cleared.get() == (today,):
+            return
+        for day in [day for day, (_, arrived) in self.counts.iterator() if arrived < today - self.retention_days]:
+            self.counts.removeKey(day)
+        self.cleared.update((today,))
 
     def close(self) -> None:
         pass
 
 
 def click_cap_stream(
-    ad_clicks: DataFrame, threshold: int = 100, retention_days: int = 2, delay: str | None = None
+    ad_clicks: DataFrame, threshold: int = 100, retention_days: int = 2, delay: str | None = None, groups: int = 512
 ) -> DataFrame:
     """Status of every click under the daily cap, emitted as clicks arrive.
 
@@ -124,27 +123,33 @@ def click_cap_stream(
     set it above the longest time for which clicks can be held up, since a click
     that comes even later starts its day anew at 1.  With ``delay`` the output
     carries a watermark on ``ts`` so window jobs can be chained on it.
+
+    Ads are dealt to ``groups`` that keep their counters together.  At most so
+    many tasks share the work; a checkpoint only fits the number it began with.
     """
     use_rocksdb_state(ad_clicks.sparkSession)
     clicks = ad_clicks.where(F.col("province").isNotNull() & F.col("ad_id").isNotNull() & F.col("ts_s").isNotNull())
     clicks = clicks.select(
         "seq",
         "user_id",
-        "province",
-        "ad_id",
-        day_of_epoch_seconds("ts_s").alias("day"),
+        *CAP_KEYS,
         floor_div("ts_s", 86400).alias("day_index"),
         F.timestamp_seconds("ts_s").alias("ts"),
+        F.pmod(F.xxhash64(*CAP_KEYS), F.lit(groups)).alias("group"),
     )
     if delay:
         clicks = clicks.withWatermark("ts", delay)
-    return clicks.groupBy("province", "ad_id").transformWithStateInPandas(
-        statefulProcessor=ClickCapProcessor(threshold, retention_days),
+    numbered = clicks.groupBy("group").transformWithStateInPandas(
+        statefulProcessor=ClickCapProcessor(retention_days),
         outputStructType=CAP_OUTPUT,
         outputMode="Append",
         timeMode="None",
         eventTimeColumnName="ts" if delay else "",
     )
+    day = day_of_epoch_seconds(F.unix_seconds("ts")).alias("day")
+    number = F.col("click_no")
+    status = F.when(number < threshold, "pass").when(number == threshold, "alert").otherwise("blocked").alias("status")
+    return numbered.select("seq", "user_id", *CAP_KEYS, day, "click_no", status, "ts")
 
 
 # --- repeated login failures ---------------------------------------------------------

@@ -6,7 +6,9 @@ import datetime as dt
 import glob
 import os
 import time
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventlens.operators import logins, sensors, traffic
@@ -65,6 +67,39 @@ def test_click_cap_stream_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, got.drop("ts").collect())) == sorted(map(tuple, expected.collect()))
 
 
+class Counters(dict):
+    """A map state in memory."""
+
+    getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.__delitem__
+
+    def iterator(self):
+        return iter(self.items())
+
+
+def test_one_call_numbers_the_clicks_of_many_ads_and_clears_old_days():
+    cap = stateful.ClickCapProcessor(retention_days=2)
+    today = int(time.time() // 86400)
+    cap.counts, cap.newest = Counters({("south", 9, 5): (3, today - 3), ("south", 9, 6): (4, today)}), Counters({("north", 1, 0): (2,)})
+    cap.cleared = SimpleNamespace(get=lambda: (today - 1,), update=lambda value: None)
+    # Made-up clicks: 2 was counted before, 7 comes twice, 8 belongs to two ads, and the second partition has positions of its own.
+    clicks = [(7, "north", 1, 6), (2, "north", 1, 6), (8, "north", 1, 6), (8, "south", 9, 6), (7, "north", 1, 6), (3, "north", 1, 7), ((1 << 48) + 1, "north", 1, 6)]
+    rows = pd.DataFrame([(seq, None, *key) for seq, *key in clicks], columns=["seq", "user_id", "province", "ad_id", "day_index"])
+    (out,) = cap.handleInputRows((0,), iter([rows[:4], rows[4:]]), None)
+    found = sorted(zip(out["seq"], out["province"], out["day_index"], out["click_no"]))
+    assert found == [(3, "north", 7, 1), (7, "north", 6, 1), (8, "north", 6, 2), (8, "south", 6, 5), ((1 << 48) + 1, "north", 6, 3)]
+    assert cap.counts == {("south", 9, 6): (5, today), ("north", 1, 6): (3, today), ("north", 1, 7): (1, today)}
+    assert list(cap.handleInputRows((0,), iter([rows]), None)) == []
+
+
+def test_click_cap_stream_keeps_clicks_without_a_user_and_leaves_out_those_without_a_key(spark, tmp_path):
+    day = 1772409600
+    keys = [(1, "north"), (1, "North"), (2, "north"), (None, "north"), (1, None)]  # made-up ads and provinces
+    rows = [(i, None if i % 4 == 0 else i, *keys[i % 5], "c", None if i % 11 == 0 else day + i * 3000) for i in range(120)]
+    got = _run(spark, stateful.click_cap_stream, "ad_clicks", [rows[:50], rows[40:90], rows[90:] + rows[110:]], tmp_path, 2)
+    expected = batch_ads.click_cap(spark.createDataFrame(rows, FEED_SCHEMAS["ad_clicks"])).drop("ts_s")
+    assert sorted(map(str, got.drop("ts").collect())) == sorted(map(str, expected.collect()))
+
+
 def test_rising_alarm_stream_equals_batch_without_late_readings(spark, tmp_path):
     points = [(10, 1), (12, 2), (14, 2), (16, 3), (30, 4), (31, 1), (40, 0), (41, 5)]
     rows = [(i + 1, T0, f"tb-1,{t},{h}") for i, (t, h) in enumerate(points)]
